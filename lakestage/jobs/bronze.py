@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakestage.functions.text import concat_text, full_name, postal_address
 from lakestage.jobs import table
 from lakestage.layout import ADDRESS, DROP_COLUMNS, FULL_NAME
+from lakestage.jobs import identity
 from lakestage.operators import approx, dedupe, profile, quality
 from lakestage.operators.columns import derive_columns, drop_columns, select_columns
 from lakestage.plans.staging import immunization_recipe, stage
@@ -168,3 +169,13 @@ def staged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staged form of every bronze record, without writing it."""
     return stage(immunization(spark, tables_dir), immunization_recipe())
 
+
+
+def client_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client ids grouped by shared social security numbers, as connected components."""
+    return identity.ssn_clusters(immunization(spark, tables_dir))
+
+
+def near_duplicate_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client ids that probably denote the same person, from names with address or birth details."""
+    return identity.near_duplicate_clients(immunization(spark, tables_dir))

@@ -56,9 +56,11 @@ class LandingZone:
     def headers(self) -> DataFrame:
         return file_headers(self.data_files(), self.folder)
 
-    def records(self, *, with_source: bool = False, files: DataFrame | None = None) -> DataFrame:
+    def records(
+        self, *, with_source: bool = False, files: DataFrame | None = None, required: list[str] | None = None
+    ) -> DataFrame:
         files = self.data_files() if files is None else files
-        return read_files_merged(self.spark, files, self.folder, with_source=with_source)
+        return read_files_merged(self.spark, files, self.folder, with_source=with_source, required=required)
 
 
 def list_landing_files(zone: LandingZone) -> DataFrame:
@@ -298,7 +300,7 @@ def stage_landing_dataset(
     files: DataFrame | None = None,
 ) -> DataFrame:
     """Stage every data file of the landing dataset (or the given files) into ``target``; return it read back."""
-    staged = stage_records(zone.records(files=files))
+    staged = stage_records(zone.records(files=files, required=KNOWN_COLUMNS))
     lake.write_dataset(staged, *target, full_reload=full_reload)
     return Lake(lake.spark, lake.write_root).read_dataset(*target)
 

@@ -25,15 +25,29 @@ def approx_distinct_by(
 
 
 def column_cardinality(df: DataFrame, *, rsd: float = 0.01) -> DataFrame:
-    """One row per column: ``column_name`` and ``approx_distinct`` of its non-null values, from one pass."""
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.approx_count_distinct(F.col(c), rsd).cast("double").alias("approx_distinct"),
-        )
-        for c in df.columns
-    ]
-    return df.agg(F.array(*entries).alias("a")).select(F.inline("a"))
+    """One row per column: ``column_name`` and ``approx_distinct`` of its non-null values, from one pass.
+
+    Rows are unpivoted to ``(column_name, value)`` pairs inside the scan and sketched per column, so the
+    aggregation holds one HyperLogLog per column instead of one very wide buffer for all of them.
+    Values are compared as text.
+    """
+    pairs = df.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                    for c in df.columns
+                ]
+            )
+        ).alias("p")
+    ).select("p.*")
+    counted = pairs.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct")
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(counted, "column_name", "left").select(
+        "column_name", F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct")
+    )
 
 
 def approx_quantiles(

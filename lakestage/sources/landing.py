@@ -85,16 +85,18 @@ def file_headers(files: DataFrame, root: str) -> DataFrame:
     return files.select("path").mapInPandas(sniff, HEADER_SCHEMA)
 
 
-def canonical_order(headers: list[tuple[str, list[str]]]) -> list[str]:
+def canonical_order(headers: list[tuple[str, list[str]]], required: list[str] = ()) -> list[str]:
     """Merged column order: the known columns in their export order, then other names by first sighting.
 
-    ``headers`` holds ``(path, lower-case names)``; files are taken in path order.
+    ``headers`` holds ``(path, lower-case names)``; files are taken in path order. Known columns in
+    ``required`` are included even if no header has them.
     """
     seen: dict[str, tuple[str, int]] = {}
     for path, names in sorted(headers):
         for i, n in enumerate(names):
             seen.setdefault(n, (path, i))
-    known = [c for c in KNOWN_COLUMNS if c in seen]
+    wanted = set(seen) | {c.lower() for c in required}
+    known = [c for c in KNOWN_COLUMNS if c in wanted]
     others = sorted((pos, n) for n, pos in seen.items() if n not in set(KNOWN_COLUMNS))
     return known + [n for _, n in others]
 
@@ -152,16 +154,20 @@ def read_files_merged(
     *,
     with_source: bool = False,
     columns: list[str] | None = None,
+    required: list[str] | None = None,
 ) -> DataFrame:
     """Read the given data files, each by its own header, stacked by lower-case column name.
 
-    A column a file lacks is null for its records. With ``with_source`` the result also carries the
+    A column a file lacks is null for its records; ``required`` names columns that exist (as nulls)
+    even when no file has them, placed in their known order. With ``with_source`` the result also carries the
     file path (``_source_file``) and an id that increases with the record's position in its file
     (``_scan_order``).
     """
     headers = file_headers(files, root)
     groups = group_by_header(headers)
-    order = columns or canonical_order([(p, list(g.names)) for g in groups for p in g.paths[:1]])
+    order = columns or canonical_order(
+        [(p, list(g.names)) for g in groups for p in g.paths[:1]], required=required or []
+    )
     if not groups:
         fields = [T.StructField(c, T.StringType()) for c in order]
         if with_source:
