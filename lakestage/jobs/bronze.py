@@ -179,3 +179,87 @@ def client_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client ids that probably denote the same person, from names with address or birth details."""
     return identity.near_duplicate_clients(immunization(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect; ``||`` propagates nulls like Spark's ``concat``) stating what each job
+# returns, over the input tables registered as views under their names. Tests compare jobs with it.
+_FULL_NAME_SQL = "client_first_name || ' ' || client_last_name"
+_ADDRESS_SQL = (
+    "'Apt ' || {apartment} || ' St ' || {street_number} || ' ' || primary_direction || ' ' || street_name"
+    " || ' ' || street_type || ' ' || secondary_direction || ' Post ' || {po_box} || ' ' || city || state"
+    " || ' ZIP: ' || {zip_code}"
+)
+_PLAIN_PARTS = {p: p for p in ("apartment", "street_number", "po_box", "zip_code")}
+_NAN_PARTS = {p: f"coalesce({p}, 'nan')" for p in _PLAIN_PARTS}
+
+SELECT_PREVIEW_COLUMNS_SQL = "SELECT immunization_id, client_id, client_first_name, status FROM immunization"
+DERIVE_NAME_AND_ADDRESS_SQL = (
+    f"SELECT *, {_FULL_NAME_SQL} AS client_full_name, {_ADDRESS_SQL.format(**_PLAIN_PARTS)} AS Address "
+    "FROM immunization"
+)
+DROP_KNOWN_COLUMNS_SQL = (
+    "SELECT immunization_id, client_id, vaccine_code, administration_date, ingested_at FROM immunization"
+)
+RECORD_LABEL_SQL = (
+    "SELECT immunization_id, immunization_id || ':' || client_id || ':' || status AS label FROM immunization"
+)
+CLIENT_FULL_NAMES_SQL = f"SELECT immunization_id, {_FULL_NAME_SQL} AS client_full_name FROM immunization"
+POSTAL_ADDRESSES_SQL = (
+    f"SELECT immunization_id, {_ADDRESS_SQL.format(**_PLAIN_PARTS)} AS Address FROM immunization"
+)
+POSTAL_ADDRESSES_NAN_TEXT_SQL = (
+    f"SELECT immunization_id, {_ADDRESS_SQL.format(**_NAN_PARTS)} AS Address FROM immunization"
+)
+ROW_COUNT_SQL = "SELECT count(*) AS rows FROM immunization"
+ADDRESS_NULL_CAUSES_SQL = (
+    "WITH f AS (SELECT "
+    + ", ".join(f"({p} IS NULL)::INT AS {p}" for p in ("apartment", "street_number", "primary_direction",
+        "street_name", "street_type", "secondary_direction", "po_box", "city", "state", "zip_code"))
+    + " FROM immunization), g AS (SELECT *, apartment + street_number + primary_direction + street_name"
+    " + street_type + secondary_direction + po_box + city + state + zip_code AS n FROM f) "
+    + " UNION ALL ".join(
+        f"SELECT '{p}' AS column_name, sum({p})::BIGINT AS null_rows,"
+        f" sum(CASE WHEN {p} = 1 AND n = 1 THEN 1 ELSE 0 END)::BIGINT AS only_cause_rows FROM g"
+        for p in ("apartment", "street_number", "primary_direction", "street_name", "street_type",
+                  "secondary_direction", "po_box", "city", "state", "zip_code")
+    )
+    + " UNION ALL SELECT 'Address', sum((n > 0)::INT)::BIGINT, NULL::BIGINT FROM g"
+)
+NAME_NULL_CAUSES_SQL = (
+    "SELECT count(*) FILTER (WHERE client_first_name IS NULL AND client_last_name IS NOT NULL) AS null_first,"
+    " count(*) FILTER (WHERE client_first_name IS NOT NULL AND client_last_name IS NULL) AS null_last,"
+    " count(*) FILTER (WHERE client_first_name IS NULL AND client_last_name IS NULL) AS null_both,"
+    " count(*) FILTER (WHERE client_first_name IS NULL OR client_last_name IS NULL) AS null_full_name"
+    " FROM immunization"
+)
+ZIP_CODE_RISKS_SQL = (
+    "SELECT zip_code, issue, count(*) AS rows FROM (SELECT zip_code, CASE"
+    " WHEN regexp_full_match(zip_code, '0[0-9]{4}') THEN 'leading_zero'"
+    " WHEN regexp_full_match(zip_code, '[0-9]{5}-[0-9]{4}') THEN 'zip_plus4'"
+    " WHEN NOT regexp_full_match(zip_code, '[0-9]{5}') THEN 'malformed' END AS issue"
+    " FROM immunization WHERE zip_code IS NOT NULL) WHERE issue IS NOT NULL GROUP BY zip_code, issue"
+)
+CLIENT_ID_ANOMALIES_SQL = (
+    "SELECT kind, count(*) AS rows FROM (SELECT CASE WHEN client_id IS NULL THEN 'null'"
+    " WHEN client_id = '000000000' THEN 'placeholder' WHEN client_id <> trim(client_id) THEN 'outer_space'"
+    " WHEN NOT regexp_full_match(client_id, '[0-9]{9}') THEN 'malformed' ELSE 'ok' END AS kind"
+    " FROM immunization) GROUP BY kind"
+)
+_DOSE_DATE_SQL = (
+    "CASE WHEN regexp_full_match(administration_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"
+    " THEN try_strptime(administration_date, '%Y-%m-%d')::DATE"
+    " WHEN regexp_full_match(administration_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')"
+    " THEN try_strptime(administration_date, '%m/%d/%Y')::DATE END"
+)
+PARSE_ADMINISTRATION_DATES_SQL = (
+    f"SELECT immunization_id, administration_date, {_DOSE_DATE_SQL} AS dose_date,"
+    f" CASE WHEN administration_date IS NOT NULL THEN ({_DOSE_DATE_SQL}) IS NOT NULL END AS date_valid"
+    " FROM immunization"
+)
+LATE_ARRIVING_RECORDS_SQL = (
+    f"SELECT immunization_id, dose_date, ingested_at, lag_days FROM (SELECT immunization_id,"
+    f" {_DOSE_DATE_SQL} AS dose_date, ingested_at,"
+    f" (CAST(timezone('UTC', ingested_at) AS DATE) - ({_DOSE_DATE_SQL}))::INT AS lag_days FROM immunization)"
+    " WHERE dose_date IS NOT NULL AND lag_days > 30"
+)
+DEDUPE_EXACT_ROWS_SQL = "SELECT DISTINCT * FROM immunization"

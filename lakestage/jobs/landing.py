@@ -315,3 +315,20 @@ def stage_current_dataset(
     chosen = data_files(listing.join(current, "rel", "left_semi")).drop("rel").checkpoint()
     return stage_landing_dataset(zone, lake, target, full_reload=True, files=chosen)
 
+
+
+# Reference SQL (DuckDB dialect) for the load-log replay, over ``landing_files`` and ``load_log``.
+REPLAY_LOAD_LOG_SQL = """
+WITH loads AS (
+  SELECT load_id, lower(domain) AS domain, lower(dataset) AS dataset, full_reload, requested_at
+  FROM load_log WHERE status = 'succeeded'
+), last_reload AS (
+  SELECT domain, dataset, max((requested_at, load_id)) AS at FROM loads WHERE full_reload
+  GROUP BY domain, dataset
+), live AS (
+  SELECT l.load_id, l.dataset FROM loads l LEFT JOIN last_reload r USING (domain, dataset)
+  WHERE r.at IS NULL OR (l.requested_at, l.load_id) >= r.at
+)
+SELECT f.path, f.load_id, live.dataset FROM landing_files f JOIN live USING (load_id)
+WHERE NOT starts_with(regexp_extract(f.path, '([^/]*)$', 1), '_')
+"""

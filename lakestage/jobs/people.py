@@ -70,3 +70,23 @@ def qualify_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
         trainable=F.col("score").isNotNull(),
         increasing="score",
     ).select(*EXAM_COLUMNS, "p_yes")
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views under their names.
+PEOPLE_SQL = (
+    "SELECT firstname, middlename, lastname, id, gender, CAST(salary AS INTEGER) AS salary FROM people"
+)
+PEOPLE_FULL_NAME_SQL = "SELECT firstname, lastname, firstname || ' ' || lastname AS full_name FROM people"
+SALARY_AS_TEXT_SQL = (
+    "SELECT firstname, salary, CAST(salary AS VARCHAR) AS salary_text,"
+    " coalesce(CAST(salary AS VARCHAR), 'nan') AS salary_text_nan FROM people"
+)
+EXAM_RESULTS_SQL = (
+    "SELECT name, CASE WHEN isnan(score) THEN NULL ELSE score END AS score, attempts, \"qualify\" FROM exam_results"
+)
+PROFILE_EXAM_RESULTS_SQL = (
+    "SELECT 1 AS position, 'name' AS column_name, 'string' AS data_type, count(name) AS non_missing FROM exam_results"
+    " UNION ALL SELECT 2, 'score', 'double', count(*) FILTER (WHERE score IS NOT NULL AND NOT isnan(score)) FROM exam_results"
+    " UNION ALL SELECT 3, 'attempts', 'bigint', count(attempts) FROM exam_results"
+    " UNION ALL SELECT 4, 'qualify', 'string', count(\"qualify\") FROM exam_results"
+)
