@@ -28,13 +28,10 @@ def null_tokens(c: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
 
 
 def _checks(c: Column) -> list[Column]:
-    is_int = c.rlike(INTEGER_TEXT) & c.try_cast("bigint").isNotNull()
-    is_num = c.rlike(DECIMAL_TEXT)
-    return [
-        F.bool_and(F.coalesce(is_int, F.lit(True))),
-        F.bool_and(F.coalesce(is_num, F.lit(True))),
-        F.count(c),
-    ]
+    """Per column: every present value integral, every present value numeric, count of present values."""
+    is_int = F.when(c.isNull(), True).otherwise(c.rlike(INTEGER_TEXT) & c.try_cast("bigint").isNotNull())
+    is_num = F.when(c.isNull(), True).otherwise(c.rlike(DECIMAL_TEXT))
+    return [F.bool_and(is_int), F.bool_and(is_num), F.count(c)]
 
 
 def type_of(all_int: Column, all_num: Column, present: Column) -> Column:
