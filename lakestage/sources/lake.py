@@ -141,9 +141,16 @@ class Lake:
             raise DatasetWriteError(f"cannot write dataset {domain}/{dataset}: {e}") from e
         rows = obs.get["rows"]
         LOG.info("wrote %d rows to %s/%s (user %s, full_reload=%s)", rows, domain, dataset, user, full_reload)
-        self.spark.catalog.refreshByPath(target)
+        self.refresh(domain, dataset, target)
         return int(rows)
 
+    def refresh(self, domain: str, dataset: str, location: str) -> None:
+        """Drop cached file listings of the dataset so catalog tables over it see the new files."""
+        self.spark.catalog.refreshByPath(location)
+        name = f"{domain}.{dataset}"
+        if self.spark.catalog.databaseExists(domain) and self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)
+
     @staticmethod
     def check_not_self_overwrite(df: DataFrame, target: str) -> None:
         """Raise ``SelfOverwriteError`` if any input file of ``df`` lies under ``target``."""
