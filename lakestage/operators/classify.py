@@ -23,12 +23,13 @@ def fit_and_score(
     label: Column,
     *,
     trainable: Column,
+    scorable: Column | None = None,
     increasing: str | None = None,
     output: str = "p_yes",
 ) -> DataFrame:
     """Fit on rows where ``trainable`` holds and add ``output``, the probability of ``label``.
 
-    Rows that are not trainable get a null probability. If ``increasing`` names a feature, the fitted
+    Rows outside ``scorable`` (by default, the trainable rows) get a null probability. If ``increasing`` names a feature, the fitted
     model must not lower the probability as it rises: when the unconstrained fit gives it a negative
     weight, the model is refit with a lower bound of zero on that weight.
     """
@@ -50,7 +51,8 @@ def fit_and_score(
             lower = [float("-inf")] * len(features)
             lower[k] = 0.0
             model = fit(lowerBoundsOnCoefficients=Matrices.dense(1, len(features), lower))
-    scored = model.transform(assembler.transform(df.withColumn("_trainable", trainable)))
+    mask = trainable if scorable is None else scorable
+    scored = model.transform(assembler.transform(df.withColumn("_scorable", mask)))
     return scored.withColumn(
-        output, F.when(F.col("_trainable"), vector_to_array("probability")[1])
-    ).drop("_features", "rawPrediction", "probability", "prediction", "_trainable")
+        output, F.when(F.col("_scorable"), vector_to_array("probability")[1])
+    ).drop("_features", "rawPrediction", "probability", "prediction", "_scorable")
