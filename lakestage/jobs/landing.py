@@ -43,23 +43,35 @@ class LandingZone:
         self.spark = spark
         self.root = root.rstrip("/")
         self.folder = dataset_folder(root, domain, dataset)
+        self._listing: DataFrame | None = None
+        self._headers: DataFrame | None = None
 
     def rel(self, c):
         return relative_path(c, self.root)
 
     def listing(self) -> DataFrame:
-        return list_files(self.spark, self.folder)
+        """The folder's files, listed once per zone and checkpointed, so every step of a job sees the
+        same files even while new ones arrive."""
+        if self._listing is None:
+            self._listing = list_files(self.spark, self.folder).checkpoint()
+        return self._listing
 
     def data_files(self) -> DataFrame:
         return data_files(self.listing())
 
     def headers(self) -> DataFrame:
-        return file_headers(self.data_files(), self.folder)
+        if self._headers is None:
+            self._headers = file_headers(self.data_files(), self.folder).checkpoint()
+        return self._headers
 
     def records(
         self, *, with_source: bool = False, files: DataFrame | None = None, required: list[str] | None = None
     ) -> DataFrame:
-        files = self.data_files() if files is None else files
+        if files is None:
+            return read_files_merged(
+                self.spark, self.data_files(), self.folder, with_source=with_source, required=required,
+                headers=self.headers(),
+            )
         return read_files_merged(self.spark, files, self.folder, with_source=with_source, required=required)
 
 
@@ -114,13 +126,12 @@ def missing_token_census(zone: LandingZone) -> DataFrame:
 
 def rows_per_landing_file(zone: LandingZone, file_loads: DataFrame | None = None) -> DataFrame:
     """Per data file: path, load id (if ``file_loads`` maps relative paths to loads), header columns, records."""
-    files = zone.data_files().checkpoint()
     counts = (
-        zone.records(with_source=True, files=files)
+        zone.records(with_source=True)
         .groupBy(F.col(SOURCE_FILE).alias("path"))
         .agg(F.count(F.lit(1)).alias("records"))
     )
-    headers = file_headers(files, zone.folder).select(
+    headers = zone.headers().select(
         "path", F.size("header_names").cast("int").alias("header_columns")
     )
     out = headers.join(counts, "path", "left").select(
@@ -161,7 +172,7 @@ def header_drift_report(zone: LandingZone) -> DataFrame:
 
 def drop_list_audit(zone: LandingZone) -> DataFrame:
     """Per known column: data files whose header has it and data files that lack it."""
-    h = zone.headers().checkpoint()
+    h = zone.headers()
     total = h.count()
     names = h.select(
         "path", F.explode(F.array_distinct(F.transform("header_names", lambda x: F.lower(x)))).alias("column_name")

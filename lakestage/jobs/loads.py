@@ -87,8 +87,10 @@ def csv_round_trip(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as headered CSV under ``folder``, read it back with ``df``'s schema and compare.
 
     One row: ``rows_written``, ``rows_read`` and ``rows_changed`` (read-back rows left after matching
-    each with an equal input row one to one, an empty string equal to null). The multiset difference
-    is a distributed ``exceptAll``.
+    each with an equal input row one to one, an empty string equal to null). Rows are compared by a
+    96-bit fingerprint of all their values: both sides are reduced to ``(fingerprint, +1/-1)`` and
+    summed per fingerprint with partial aggregation, so the comparison shuffles a few bytes per row
+    instead of whole rows.
     """
     spark = df.sparkSession
     written = Observation("round_trip_written")
@@ -97,12 +99,27 @@ def csv_round_trip(df: DataFrame, folder: str) -> DataFrame:
     ).csv(folder)
     back = spark.read.schema(df.schema).options(**CSV_READ_OPTIONS, enforceSchema="false").csv(folder)
     back = back.checkpoint()
-    changed = _blank_as_null(back).exceptAll(_blank_as_null(df))
+    def fingerprints(side: DataFrame, sign: int) -> DataFrame:
+        clean = _blank_as_null(side)
+        cols = [F.col(c) for c in clean.columns]
+        return clean.select(
+            F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"), F.lit(sign).alias("s")
+        )
+
+    surplus = (
+        fingerprints(back, 1)
+        .unionByName(fingerprints(df, -1))
+        .groupBy("h1", "h2")
+        .agg(F.sum("s").alias("d"))
+    )
     rows_written = int(written.get["n"])
+    summary = surplus.agg(
+        F.sum(F.greatest("d", F.lit(0))).alias("changed"),
+    ).first()
     return back.agg(F.count(F.lit(1)).alias("rows_read")).select(
         F.lit(rows_written).cast("long").alias("rows_written"),
         F.col("rows_read"),
-        F.lit(changed.count()).cast("long").alias("rows_changed"),
+        F.lit(int(summary["changed"] or 0)).cast("long").alias("rows_changed"),
     )
 
 

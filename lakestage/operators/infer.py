@@ -50,21 +50,33 @@ def inferred_types(
     tokens: Sequence[str] = MISSING_TOKENS,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """``column_name`` and ``inferred_type`` per column (and per group of ``by``, if given)."""
+    """``column_name``, ``inferred_type`` and ``present`` per column (and per group of ``by``, if given).
+
+    Rows are unpivoted to ``(column_name, value)`` inside the scan and aggregated per column, so the
+    aggregation holds three small values per group whatever the number of columns.
+    """
     columns = list(columns or [c for c in df.columns if c not in by])
-    entries = []
-    for c in columns:
-        v = null_tokens(F.col(c).cast("string"), tokens)
-        all_int, all_num, present = _checks(v)
-        entries.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                type_of(all_int, all_num, present).alias("inferred_type"),
-                present.alias("present"),
+    pairs = df.select(
+        *by,
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("column_name"), null_tokens(F.col(c).cast("string"), tokens).alias("v"))
+                    for c in columns
+                ]
             )
-        )
-    grouped = df.groupBy(*by) if by else df.groupBy()
-    return grouped.agg(F.array(*entries).alias("t")).select(*by, F.inline("t"))
+        ).alias("p"),
+    ).select(*by, "p.column_name", "p.v")
+    all_int, all_num, present = _checks(F.col("v"))
+    out = pairs.groupBy(*by, "column_name").agg(
+        all_int.alias("_int"), all_num.alias("_num"), present.alias("present")
+    )
+    return out.select(
+        *by,
+        "column_name",
+        type_of(F.col("_int"), F.col("_num"), F.col("present")).alias("inferred_type"),
+        "present",
+    )
 
 
 def infer_types(df: DataFrame, *, tokens: Sequence[str] = MISSING_TOKENS) -> dict[str, str]:

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lakestage.operators.dedupe import latest_version
 from lakestage.session import work_root
+from lakestage.sources.files import filesystem
 
 BUCKET = "_bucket"
 _PRIORITY = "_existing"
@@ -24,9 +26,10 @@ _PRIORITY = "_existing"
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        df = spark.read.parquet(path)
     except AnalysisException:
         return None
+    return df if BUCKET in df.columns else None
 
 
 def merge_latest(
@@ -36,10 +39,15 @@ def merge_latest(
     key: Sequence[str] | str,
     order: str,
     *,
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> int:
-    """Merge ``batch`` into the table at ``path``; returns the number of rows in the rewritten buckets."""
+    """Merge ``batch`` into the table at ``path``; returns the number of rows in the rewritten buckets.
+
+    ``buckets`` is fixed when the table is first written (default: the session's shuffle partitions)
+    and kept in the table's ``_buckets`` file, which readers skip.
+    """
     work_root(spark)
+    buckets = _bucket_count(path, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys = [key] if isinstance(key, str) else list(key)
     incoming = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
     current = read_table(spark, path)
@@ -53,7 +61,7 @@ def merge_latest(
     merged = latest_version(both, keys + [BUCKET], order, tie_breaker=_PRIORITY).drop(_PRIORITY)
     merged = merged.checkpoint()
     (
-        merged.write.mode("overwrite")
+        merged.repartition(BUCKET).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
@@ -61,6 +69,19 @@ def merge_latest(
     return merged.count()
 
 
+def _bucket_count(path: str, default: int) -> int:
+    """The table's bucket count, recorded on first use."""
+    filesys, inner = filesystem(path)
+    marker = f"{inner}/_buckets"
+    if filesys.get_file_info(marker).type == pafs.FileType.File:
+        with filesys.open_input_stream(marker) as f:
+            return int(f.read().decode())
+    filesys.create_dir(inner, recursive=True)
+    with filesys.open_output_stream(marker) as f:
+        f.write(str(default).encode())
+    return default
+
+
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """The merged table without its bucket column."""
     return spark.read.parquet(path).drop(BUCKET)

@@ -155,15 +155,16 @@ def read_files_merged(
     with_source: bool = False,
     columns: list[str] | None = None,
     required: list[str] | None = None,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """Read the given data files, each by its own header, stacked by lower-case column name.
 
     A column a file lacks is null for its records; ``required`` names columns that exist (as nulls)
     even when no file has them, placed in their known order. With ``with_source`` the result also carries the
     file path (``_source_file``) and an id that increases with the record's position in its file
-    (``_scan_order``).
+    (``_scan_order``). ``headers`` may pass the files' headers when they are already known.
     """
-    headers = file_headers(files, root)
+    headers = file_headers(files, root) if headers is None else headers
     groups = group_by_header(headers)
     order = columns or canonical_order(
         [(p, list(g.names)) for g in groups for p in g.paths[:1]], required=required or []
