@@ -41,7 +41,9 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Options that make a CSV round trip lossless for text with commas, quotes, line breaks and outer
-# spaces. Reading with multiLine keeps quoted line breaks inside one record.
+# spaces. Reading with multiLine keeps quoted line breaks inside one record. The writer renders null as
+# an empty field and an empty string as ``""``; the reader's null marker is a NUL character, which
+# no empty field equals, so an unquoted empty field reads as null and ``""`` as an empty string.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -61,4 +63,5 @@ CSV_READ_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
+    "nullValue": "\u0000",
 }

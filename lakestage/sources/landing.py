@@ -136,7 +136,8 @@ def read_header_group(
     """One CSV scan of files that share a header, all columns as text."""
     names = _dedupe_names(group.names)
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    options = dict(CSV_READ_OPTIONS, enforceSchema="true", multiLine=str(multiline).lower())
+    # Landing files mark a missing value with an empty field, quoted or not.
+    options = dict(CSV_READ_OPTIONS, enforceSchema="true", multiLine=str(multiline).lower(), nullValue="")
     df = spark.read.schema(schema).options(**options).csv(group.paths)
     if with_source:
         df = df.select(
