@@ -22,9 +22,9 @@ from lakestage.sources.lake import Lake
 from lakestage.sources.landing import (
     SCAN_ORDER,
     SOURCE_FILE,
-    data_files,
     dataset_folder,
     file_headers,
+    find_data_files,
     ignored_files,
     ragged_records,
     read_files_merged,
@@ -44,6 +44,7 @@ class LandingZone:
         self.root = root.rstrip("/")
         self.folder = dataset_folder(root, domain, dataset)
         self._listing: DataFrame | None = None
+        self._data_files: DataFrame | None = None
         self._headers: DataFrame | None = None
 
     def rel(self, c):
@@ -57,7 +58,10 @@ class LandingZone:
         return self._listing
 
     def data_files(self) -> DataFrame:
-        return data_files(self.listing())
+        """Data files, found once per zone by Spark's file index and checkpointed."""
+        if self._data_files is None:
+            self._data_files = find_data_files(self.spark, self.folder).checkpoint()
+        return self._data_files
 
     def headers(self) -> DataFrame:
         if self._headers is None:
@@ -256,8 +260,8 @@ def failed_load_files(zone: LandingZone, file_loads: DataFrame, load_log: DataFr
     failed = file_loads.select("path", "load_id").join(
         load_log.where(F.col("status") == "failed").select("load_id"), "load_id", "left_semi"
     ).checkpoint()
-    listing = zone.listing().withColumn("rel", zone.rel(F.col("path")))
-    chosen = data_files(listing.join(failed.select(F.col("path").alias("rel")), "rel", "left_semi"))
+    listing = zone.data_files().withColumn("rel", zone.rel(F.col("path")))
+    chosen = listing.join(failed.select(F.col("path").alias("rel")), "rel", "left_semi")
     counts = (
         zone.records(with_source=True, files=chosen.drop("rel"))
         .groupBy(zone.rel(F.col(SOURCE_FILE)).alias("path"))
@@ -322,8 +326,8 @@ def stage_current_dataset(
 ) -> DataFrame:
     """Stage only the files that make up the dataset now, replacing the target's contents."""
     current = replay_load_log(file_loads, load_log).select(F.col("path").alias("rel"))
-    listing = zone.listing().withColumn("rel", zone.rel(F.col("path")))
-    chosen = data_files(listing.join(current, "rel", "left_semi")).drop("rel").checkpoint()
+    listing = zone.data_files().withColumn("rel", zone.rel(F.col("path")))
+    chosen = listing.join(current, "rel", "left_semi").drop("rel").checkpoint()
     return stage_landing_dataset(zone, lake, target, full_reload=True, files=chosen)
 
 

@@ -67,6 +67,8 @@ class Lake:
         types: Mapping[str, str] | None = None,
         multiline: bool = True,
         mode: str = "PERMISSIVE",
+        merge_schema: bool = False,
+        row_index: str | None = None,
     ) -> DataFrame:
         """Scan a dataset's CSV files at any depth, column names from the header.
 
@@ -74,7 +76,14 @@ class Lake:
         ``{"ingested_at": "timestamp"}``). With a schema, each file's header must match its names,
         so a file with reordered columns fails instead of shifting values. ``multiline=False`` lets
         Spark split large files at the cost of breaking quoted line breaks.
+
+        ``merge_schema`` reads every file by its own header and stacks them by (lower-case) name, for
+        datasets whose files disagree on columns. ``row_index`` names a column numbering the rows
+        0..n-1 in file-path order, then line order within each file (implies ``merge_schema``).
         """
+        if merge_schema or row_index:
+            df = self._read_merged(domain, dataset, row_index)
+            return self._apply_types(df, types)
         path = self.path(domain, dataset)
         options = dict(
             CSV_READ_OPTIONS,
@@ -92,12 +101,33 @@ class Lake:
                 raise DatasetReadError(f"dataset {domain}/{dataset} has no columns")
         except AnalysisException as e:
             raise DatasetReadError(f"cannot read dataset {domain}/{dataset}: {e}") from e
-        if types:
-            lowered = {k.lower(): v for k, v in types.items()}
-            df = df.withColumns(
-                {c: F.col(c).cast(lowered[c.lower()]) for c in df.columns if c.lower() in lowered}
-            )
-        return df
+        return self._apply_types(df, types)
+
+    @staticmethod
+    def _apply_types(df: DataFrame, types: Mapping[str, str] | None) -> DataFrame:
+        if not types:
+            return df
+        lowered = {k.lower(): v for k, v in types.items()}
+        return df.withColumns(
+            {c: F.col(c).cast(lowered[c.lower()]) for c in df.columns if c.lower() in lowered}
+        )
+
+    def _read_merged(self, domain: str, dataset: str, row_index: str | None) -> DataFrame:
+        from lakestage.operators.indexing import with_row_index
+        from lakestage.sources.landing import SCAN_ORDER, SOURCE_FILE, find_data_files, read_files_merged
+
+        folder = self.path(domain, dataset)
+        try:
+            files = find_data_files(self.spark, folder).checkpoint()
+        except AnalysisException as e:
+            raise DatasetReadError(f"cannot read dataset {domain}/{dataset}: {e}") from e
+        df = read_files_merged(self.spark, files, folder, with_source=bool(row_index))
+        if not row_index:
+            return df
+        keyed = df.withColumn("_path_key", F.col(SOURCE_FILE).cast("binary"))
+        return with_row_index(keyed, ["_path_key", SCAN_ORDER], row_index).drop(
+            "_path_key", SOURCE_FILE, SCAN_ORDER
+        )
 
     def list_dataset_files(self, domain: str, dataset: str) -> DataFrame:
         """Every file of the dataset at any depth, with ``path``, ``length`` and ``modification_time``."""

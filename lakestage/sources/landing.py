@@ -31,7 +31,6 @@ from lakestage.sources.files import (
     filesystem,
     inner_path_of,
     is_hidden_name,
-    list_files,
     read_first_line,
     read_whole,
 )
@@ -60,6 +59,19 @@ def data_files(listing: DataFrame) -> DataFrame:
     return listing.where((F.col("length") > 0) & ~is_hidden_name(F.col("path")))
 
 
+def find_data_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The data files under ``folder`` at any depth, found by Spark's own file index (JVM-side, listed
+    in parallel for large folders): ``path``, ``length``, ``modification_time``. File contents are
+    not read."""
+    found = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", "length", F.col("modificationTime").alias("modification_time"))
+    )
+    return data_files(found)
+
+
 def ignored_files(listing: DataFrame) -> DataFrame:
     """Files a dataset read skips, with the reason: ``marker`` for ``_``/``.`` names, else ``empty``."""
     return listing.select(
@@ -201,8 +213,7 @@ def read_landing(
 ) -> DataFrame:
     """All data files under ``<root>/<domain>/<dataset>/`` at any depth, each read by its own header."""
     folder = dataset_folder(root, domain, dataset)
-    files = data_files(list_files(spark, folder))
-    return read_files_merged(spark, files, folder, with_source=with_source)
+    return read_files_merged(spark, find_data_files(spark, folder), folder, with_source=with_source)
 
 
 RECORD_SCHEMA = T.StructType(

@@ -26,8 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lakestage.layout import ADDRESS, FULL_NAME, KNOWN_COLUMNS
 from lakestage.plans.staging import immunization_recipe, stage
 from lakestage.session import CSV_WRITE_OPTIONS
-from lakestage.sources.files import filesystem, list_files
-from lakestage.sources.landing import data_files, read_files_merged
+from lakestage.sources.files import filesystem
+from lakestage.sources.landing import find_data_files, read_files_merged
 
 LOG = logging.getLogger(__name__)
 
@@ -108,8 +108,7 @@ class LandingStager:
 
 def read_staged(spark: SparkSession, target: str) -> DataFrame:
     """The staged dataset, each file read by its own header; derived columns last."""
-    files = data_files(list_files(spark, target))
-    df = read_files_merged(spark, files, target, columns=None)
+    df = read_files_merged(spark, find_data_files(spark, target), target)
     lowered = {c.lower(): c for c in df.columns}
     derived = [lowered.get(FULL_NAME.lower()), lowered.get(ADDRESS.lower())]
     rest = [c for c in df.columns if c not in derived]

@@ -97,3 +97,21 @@ def test_staging_plan_has_no_shuffle_or_python(spark, data_dir, scratch):
     s = buf.getvalue()
     assert "Exchange" not in s and "Python" not in s and "ArrowEval" not in s
     assert "client_ssn" not in s.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_read_dataset_merged_schema_and_row_index(spark, scratch):
+    import os
+
+    # Made-up files whose headers disagree on order and columns.
+    folder = f"{scratch}/d/drift"
+    os.makedirs(f"{folder}/b/nested")
+    with open(f"{folder}/a.csv", "w") as f:
+        f.write("k,x,y\n1,a,b\n2,c,d\n")
+    with open(f"{folder}/b/nested/c.csv", "w") as f:
+        f.write("Y,k,z\ne,3,f\n")
+    lake = Lake(spark, scratch)
+    out = lake.read_dataset("d", "drift", row_index="row_index", types={"k": "int"})
+    rows = sorted(out.collect(), key=lambda r: r["row_index"])
+    assert [(r["k"], r["x"], r["y"], r["z"], r["row_index"]) for r in rows] == [
+        (1, "a", "b", None, 0), (2, "c", "d", None, 1), (3, None, "e", "f", 2)
+    ]
