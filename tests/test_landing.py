@@ -162,3 +162,60 @@ def test_replay_load_log_matches_reference_sql(spark, data_dir):
     assert got.columns == cols
     assert bag(got.collect()) == bag(expected)
     assert F is not None
+
+
+def _typed(v, t):
+    if v is None or v in MISSING_TOKENS:
+        return None
+    return int(v) if t == "bigint" else float(v) if t == "double" else v
+
+
+def test_typed_scan_converts_each_column_to_its_type(zone_case):
+    zone, rows = zone_case
+    files = R.merged(rows)
+    got = L.typed_landing_scan(zone)
+    cols = got.columns
+    values = {c: [rec.get(c) for *_, recs in files for rec in recs] for c in cols}
+    types = {c: R.infer(values[c]) for c in cols}
+    assert {f.name: f.dataType.simpleString() for f in got.schema} == types
+    expected = Counter()
+    for *_, recs in files:
+        for rec in recs:
+            expected[tuple(_typed(rec.get(c), types[c]) for c in cols)] += 1
+    assert bag(got.collect()) == expected
+
+
+def test_typed_file_stacking_widens_like_per_file_typed_frames(zone_case):
+    zone, rows = zone_case
+    files = R.merged(rows)
+    got = L.typed_file_stacking(zone)
+    cols = got.columns
+    per_file = []
+    col_types = {}
+    for *_, recs in files:
+        present = set(recs[0]) if recs else set()
+        ftypes = {}
+        for c in present:
+            vals = [r.get(c) for r in recs]
+            if any(v is not None and v not in MISSING_TOKENS for v in vals):
+                ftypes[c] = R.infer(vals)
+                col_types.setdefault(c, set()).add(ftypes[c])
+        per_file.append((recs, ftypes))
+    widened = {c: "string" if "string" in t else "double" if "double" in t else "bigint" for c, t in col_types.items()}
+
+    def render(v, file_type, target):
+        if v is None or v in MISSING_TOKENS:
+            return None
+        if target == "string":
+            if file_type == "bigint":
+                return str(int(v))
+            if file_type == "double":
+                return repr(float(v)) if "e" not in repr(float(v)) else None
+            return v
+        return int(v) if target == "bigint" else float(v)
+
+    expected = Counter()
+    for recs, ftypes in per_file:
+        for rec in recs:
+            expected[tuple(render(rec.get(c), ftypes.get(c, "string"), widened.get(c, "string")) for c in cols)] += 1
+    assert bag(got.collect()) == expected
