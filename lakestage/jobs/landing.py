@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakestage.functions.names import col
 from lakestage.layout import KNOWN_COLUMNS, MISSING_TOKENS
 from lakestage.operators.indexing import with_row_index
 from lakestage.operators.infer import inferred_types, typed_scan
@@ -121,7 +122,7 @@ def missing_token_census(zone: LandingZone) -> DataFrame:
     tokens = [t for t in MISSING_TOKENS if t != ""]
     pairs = recs.select(
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("token")) for c in recs.columns])
+            F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).alias("token")) for c in recs.columns])
         ).alias("p")
     ).select("p.*")
     hits = pairs.where(F.col("token").isNull() | F.col("token").isin(tokens))
@@ -231,7 +232,7 @@ def typed_file_stacking(zone: LandingZone, *, broadcast_limit: int = 100_000) ->
     joined = recs.join(side, SOURCE_FILE, "left")
     out = []
     for c in columns:
-        v = F.when(~F.col(c).isin(MISSING_TOKENS), F.col(c))
+        v = F.when(~col(c).isin(MISSING_TOKENS), col(c))
         t = F.col("_types")[c]
         target = widened.get(c, "string")
         as_file_type = (

@@ -16,8 +16,6 @@ from lakestage.sources.lake import Lake, SelfOverwriteError
 
 LOG = logging.getLogger(__name__)
 
-# Types of bronze columns that are not text.
-BRONZE_TYPES = {"ingested_at": "timestamp"}
 
 
 def read_back(lake: Lake, domain: str, dataset: str, like: T.StructType | None = None) -> DataFrame:

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lakestage.functions.names import col
+
 
 def approx_distinct_by(
     df: DataFrame, group: str, column: str, *, rsd: float = 0.01, alias: str = "approx_distinct"
@@ -35,7 +37,7 @@ def column_cardinality(df: DataFrame, *, rsd: float = 0.01) -> DataFrame:
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                    F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("value"))
                     for c in df.columns
                 ]
             )
@@ -82,7 +84,7 @@ def frequent_values(
     ``min_share`` with exact counts.
     """
     columns = list(columns)
-    text = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    text = df.select(*[col(c).cast("string").alias(c) for c in columns])
     rows_seen = Observation("frequent_values_rows")
     sketch = (
         text.observe(rows_seen, F.count(F.lit(1)).alias("n"))
@@ -99,7 +101,7 @@ def frequent_values(
     cand = spark.createDataFrame(candidates, "column_name string, value string")
     pairs = text.select(
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+            F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).alias("value")) for c in columns])
         ).alias("p")
     ).select("p.*")
     counted = (

@@ -6,6 +6,8 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 
+from lakestage.functions.names import col
+
 
 class MissingColumnsError(ValueError):
     """A strict column operation named columns the table does not have."""
@@ -41,4 +43,4 @@ def drop_columns(df: DataFrame, names: Iterable[str], *, strict: bool = False) -
                 "cannot drop columns the table lacks: " + ", ".join(missing)
             )
     wanted = {n.lower() for n in names}
-    return df.select(*[df[c] for c in df.columns if c.lower() not in wanted])
+    return df.select(*[col(c) for c in df.columns if c.lower() not in wanted])

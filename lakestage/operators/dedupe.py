@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestage.functions.names import col
+
 
 def dedupe_exact(df: DataFrame) -> DataFrame:
     """One row per distinct row over all columns; nulls equal nulls, text compared exactly."""
@@ -29,7 +31,7 @@ def latest_version(
     keys = [key] if isinstance(key, str) else list(key)
     cols = df.columns
     rank = F.struct(F.col(order), F.col(tie_breaker)) if tie_breaker else F.col(order)
-    picked = df.groupBy(*[F.col(k) for k in keys]).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("_row")
+    picked = df.groupBy(*[col(k) for k in keys]).agg(
+        F.max_by(F.struct(*[col(c) for c in cols]), rank).alias("_row")
     )
     return picked.select(*[F.col("_row")[c].alias(c) for c in cols])

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakestage.functions.names import col
 from lakestage.layout import MISSING_TOKENS
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -61,7 +62,7 @@ def inferred_types(
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(c).alias("column_name"), null_tokens(F.col(c).cast("string"), tokens).alias("v"))
+                    F.struct(F.lit(c).alias("column_name"), null_tokens(col(c).cast("string"), tokens).alias("v"))
                     for c in columns
                 ]
             )
@@ -93,9 +94,9 @@ def apply_types(
     for c in df.columns:
         t = types.get(c)
         if t is None:
-            out.append(F.col(c))
+            out.append(col(c))
             continue
-        v = null_tokens(F.col(c), tokens)
+        v = null_tokens(col(c), tokens)
         out.append((v if t == "string" else v.try_cast(t)).alias(c))
     return df.select(*out)
 

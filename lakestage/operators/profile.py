@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakestage.functions.names import col
+
 
 def row_count(df: DataFrame) -> DataFrame:
     """One row with ``rows``: every row counts, repeats and rows with nulls included."""
@@ -15,7 +17,7 @@ def row_count(df: DataFrame) -> DataFrame:
 
 
 def _present(df: DataFrame, field: T.StructField) -> Column:
-    c = df[field.name]
+    c = col(field.name)
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
         return F.when(~F.isnan(c), c)
     return c

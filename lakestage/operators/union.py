@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakestage.functions.names import col
+
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
@@ -45,15 +48,13 @@ def union_by_name(*dfs: DataFrame, case_insensitive: bool = True) -> DataFrame:
                 types[k] = f.dataType
             else:
                 types[k] = common_type(types[k], f.dataType)
-    from pyspark.sql import functions as F
-
     aligned = []
     for df in dfs:
         have = {key(c): c for c in df.columns}
         aligned.append(
             df.select(
                 *[
-                    (F.col(have[k]) if k in have else F.lit(None)).cast(types[k]).alias(names[k])
+                    (col(have[k]) if k in have else F.lit(None)).cast(types[k]).alias(names[k])
                     for k in names
                 ]
             )

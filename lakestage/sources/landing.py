@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakestage.functions.names import col
 from lakestage.layout import KNOWN_COLUMNS
 from lakestage.session import CSV_READ_OPTIONS
 from lakestage.sources.files import (
@@ -194,7 +195,7 @@ def read_files_merged(
         present = set(df.columns)
         parts.append(
             df.select(
-                *[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in order],
+                *[col(c) if c in present else F.lit(None).cast("string").alias(c) for c in order],
                 *extra,
             )
         )

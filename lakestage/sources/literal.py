@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakestage.functions.names import col
+
 
 def from_rows(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType) -> DataFrame:
     """A table from tuples under an explicit schema; empty strings and -1 stay values."""
@@ -64,14 +66,14 @@ def from_columns(spark: SparkSession, mapping: Mapping[str, Sequence]) -> DataFr
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select and cast ``df``'s columns to ``schema``, by name, in the schema's order."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def normalize_missing(df: DataFrame) -> DataFrame:
     """NaN becomes null in floating-point columns; other columns pass through."""
     out = []
     for f in df.schema.fields:
-        c = F.col(f.name)
+        c = col(f.name)
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(~F.isnan(c), c)
         out.append(c.alias(f.name))

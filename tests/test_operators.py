@@ -94,3 +94,16 @@ def test_classifier_held_out(spark, data_dir):
     neg = [p for p, y in test if not y]
     wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
     assert wins / (len(pos) * len(neg)) >= 0.85
+
+
+def test_operators_take_names_literally(spark):
+    from lakestage.operators.columns import drop_columns
+    from lakestage.operators.dedupe import latest_version
+    from lakestage.operators.profile import profile_columns
+
+    df = spark.createDataFrame([("1", "x", 1), ("1", "y", 2)], "`a.b` string, `c d` string, t int")
+    assert drop_columns(df, ["C D"]).columns == ["a.b", "t"]
+    assert [r["column_name"] for r in profile_columns(df).collect()] == ["a.b", "c d", "t"]
+    assert latest_version(df, "a.b", "t").first()["c d"] == "y"
+    assert union_by_name(df, df.select("t")).count() == 4
+    assert infer_types(df) == {"a.b": "bigint", "c d": "string", "t": "bigint"}
