@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakestage.functions.text import concat_text, full_name, postal_address
 from lakestage.jobs import table
-from lakestage.layout import ADDRESS, DROP_COLUMNS, FULL_NAME
+from lakestage.layout import ADDRESS, BRONZE_SCHEMA, DROP_COLUMNS, FULL_NAME
 from lakestage.jobs import identity
 from lakestage.operators import approx, dedupe, profile, quality
 from lakestage.operators.columns import derive_columns, drop_columns, select_columns
@@ -263,3 +263,9 @@ LATE_ARRIVING_RECORDS_SQL = (
     " WHERE dose_date IS NOT NULL AND lag_days > 30"
 )
 DEDUPE_EXACT_ROWS_SQL = "SELECT DISTINCT * FROM immunization"
+PREVIEW_FIRST_RECORDS_SQL = "SELECT * FROM immunization ORDER BY immunization_id, ingested_at LIMIT 5"
+BRONZE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT {i}::INTEGER AS position, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type,"
+    f" true AS nullable, count({f.name}) AS non_missing FROM immunization"
+    for i, f in enumerate(BRONZE_SCHEMA.fields, start=1)
+)

@@ -90,3 +90,8 @@ PROFILE_EXAM_RESULTS_SQL = (
     " UNION ALL SELECT 3, 'attempts', 'bigint', count(attempts) FROM exam_results"
     " UNION ALL SELECT 4, 'qualify', 'string', count(\"qualify\") FROM exam_results"
 )
+PEOPLE_SCHEMA_ROWS_SQL = (
+    "SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name,"
+    " CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' END AS data_type,"
+    " true AS nullable FROM (DESCRIBE people)"
+)

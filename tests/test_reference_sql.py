@@ -28,6 +28,9 @@ CASES = [
     (P.salary_as_text, P.SALARY_AS_TEXT_SQL),
     (P.exam_results, P.EXAM_RESULTS_SQL),
     (P.profile_exam_results, P.PROFILE_EXAM_RESULTS_SQL),
+    (P.people_schema_rows, P.PEOPLE_SCHEMA_ROWS_SQL),
+    (B.bronze_profile, B.BRONZE_PROFILE_SQL),
+    (B.preview_first_records, B.PREVIEW_FIRST_RECORDS_SQL),
 ]
 TABLES = ["immunization", "people", "exam_results", "landing_files", "load_log"]
 
