@@ -1,0 +1 @@
+"""Column expressions: text building, dates, exact column references."""

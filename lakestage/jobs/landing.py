@@ -113,7 +113,7 @@ def infer_landing_types(zone: LandingZone) -> DataFrame:
 
 def typed_landing_scan(zone: LandingZone) -> DataFrame:
     """Merged records with tokens as null and each column converted to its inferred type."""
-    return typed_scan(zone.records().checkpoint())
+    return typed_scan(zone.records())
 
 
 def missing_token_census(zone: LandingZone) -> DataFrame:

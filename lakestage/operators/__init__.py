@@ -1,0 +1 @@
+"""DataFrame operators: projections, profiles, unions, inference, de-duplication, sketches, graphs."""
