@@ -82,9 +82,14 @@ class LandingStager:
         staged = stage(records, self.recipe)
         tmp = f"{self.inflight}/batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
         staged.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(tmp)
-        _, tmp_inner = filesystem(tmp)
+        self._promote(tmp, f"{self.target}/batch-{batch_id:08d}")
+
+    def _promote(self, written: str, final: str) -> None:
+        """Move a fully written batch into the dataset in one rename."""
+        filesys, final_inner = filesystem(final)
+        _, written_inner = filesystem(written)
         filesys.create_dir(final_inner.rsplit("/", 1)[0], recursive=True)
-        filesys.move(tmp_inner, final_inner)
+        filesys.move(written_inner, final_inner)
 
     def start(
         self, *, available_now: bool = False, processing_time: str = "2 seconds", max_files_per_trigger: int = 1000

@@ -99,3 +99,23 @@ def test_dedupe_stream_matches_distinct(spark, scratch):
     q.processAllAvailable()
     q.stop()
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == sorted(set(rows))
+
+
+def test_run_killed_before_promotion_is_redone_once(spark, scratch):
+    class Killed(LandingStager):
+        def _promote(self, written, final):
+            raise RuntimeError("killed")
+
+    landing, target, ckpt = f"{scratch}/landing", f"{scratch}/silver/imm", f"{scratch}/ckpt"
+    os.makedirs(landing)
+    names = list(FILES)
+    deliver(landing, names[:1])
+    LandingStager(spark, landing, target, ckpt).run_available()
+    deliver(landing, names[1:])
+    try:
+        Killed(spark, landing, target, ckpt).run_available()
+    except Exception:
+        pass
+    assert Counter(r["immunization_id"] for r in read_staged(spark, target).collect()) == Counter({"1": 1, "2": 1})
+    LandingStager(spark, landing, target, ckpt).run_available()
+    assert Counter(r["immunization_id"] for r in read_staged(spark, target).collect()) == expected_ids()
