@@ -301,6 +301,36 @@ def replay_load_log(file_loads: DataFrame, load_log: DataFrame) -> DataFrame:
     return files.join(live.select("load_id", "dataset"), "load_id").select("path", "load_id", "dataset")
 
 
+def load_reconciliation(zone: LandingZone, file_loads: DataFrame, load_log: DataFrame) -> DataFrame:
+    """Per load request: its status and kind, its data files and records, and how many of those
+    records the dataset holds now (after full reloads and failed loads are applied).
+
+    A failed load or a load replaced by a later full reload shows records but no live records.
+    """
+    per_file = rows_per_landing_file(zone, file_loads)
+    live = replay_load_log(file_loads, load_log).select("path", F.lit(True).alias("_live"))
+    files = per_file.join(live, "path", "left")
+    per_load = files.groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("data_files"),
+        F.sum("records").cast("long").alias("records"),
+        F.sum(F.when(F.col("_live"), F.col("records")).otherwise(0)).cast("long").alias("live_records"),
+    )
+    return load_log.select(
+        "load_id",
+        F.lower("domain").alias("domain"),
+        F.lower("dataset").alias("dataset"),
+        "user_id",
+        "full_reload",
+        "status",
+        "requested_at",
+    ).join(per_load, "load_id", "left").select(
+        "load_id", "domain", "dataset", "user_id", "full_reload", "status", "requested_at",
+        F.coalesce("data_files", F.lit(0)).cast("long").alias("data_files"),
+        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
+        F.coalesce("live_records", F.lit(0)).cast("long").alias("live_records"),
+    )
+
+
 def bronze_union_landing(bronze: DataFrame, zone: LandingZone) -> DataFrame:
     """The bronze export and the merged landing records stacked by name into one table."""
     return union_by_name(bronze, zone.records())
