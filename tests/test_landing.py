@@ -219,3 +219,25 @@ def test_typed_file_stacking_widens_like_per_file_typed_frames(zone_case):
         for rec in recs:
             expected[tuple(render(rec.get(c), ftypes.get(c, "string"), widened.get(c, "string")) for c in cols)] += 1
     assert bag(got.collect()) == expected
+
+
+def test_type_conflicts_and_typed_stacking_on_made_up_files(spark, scratch):
+    import os
+
+    # Made-up landing files: zip_code is digits in one file and text in another; score-like column
+    # po_box is integral in one file and decimal in another.
+    folder = f"{scratch}/bronzehealth/immunization"
+    os.makedirs(f"{folder}/l1")
+    os.makedirs(f"{folder}/l2")
+    with open(f"{folder}/l1/a.csv", "w") as f:
+        f.write("immunization_id,zip_code,po_box\n1,02134,7\n2,NA,8\n")
+    with open(f"{folder}/l2/b.csv", "w") as f:
+        f.write("immunization_id,zip_code,po_box\n3,4D,1.5\n")
+    zone = L.LandingZone(spark, scratch)
+    got = {r["column_name"]: (r["file_types"], r["widened_type"]) for r in L.schema_type_conflicts(zone).collect()}
+    assert got == {"zip_code": (["bigint", "string"], "string"), "po_box": (["bigint", "double"], "double")}
+    stacked = L.typed_file_stacking(zone)
+    types = {f.name: f.dataType.simpleString() for f in stacked.schema}
+    assert types == {"immunization_id": "bigint", "zip_code": "string", "po_box": "double"}
+    rows = sorted((r["immunization_id"], r["zip_code"], r["po_box"]) for r in stacked.collect())
+    assert rows == [(1, "2134", 7.0), (2, None, 8.0), (3, "4D", 1.5)]
