@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakestage.functions.names import col
 from lakestage.layout import KNOWN_COLUMNS, MISSING_TOKENS
+from lakestage.operators.columns import unpivot_text
 from lakestage.operators.indexing import with_row_index
 from lakestage.operators.infer import inferred_types, typed_scan
 from lakestage.operators.union import union_by_name
@@ -120,11 +121,7 @@ def missing_token_census(zone: LandingZone) -> DataFrame:
     """Occurrences of each missing-value token (and of null) per merged column."""
     recs = zone.records()
     tokens = [t for t in MISSING_TOKENS if t != ""]
-    pairs = recs.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).alias("token")) for c in recs.columns])
-        ).alias("p")
-    ).select("p.*")
+    pairs = unpivot_text(recs, recs.columns, value="token")
     hits = pairs.where(F.col("token").isNull() | F.col("token").isin(tokens))
     return hits.groupBy("column_name", "token").agg(F.count(F.lit(1)).alias("occurrences"))
 

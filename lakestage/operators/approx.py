@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lakestage.functions.names import col
+from lakestage.operators.columns import quote, unpivot_text
 
 
 def approx_distinct_by(
@@ -33,16 +33,7 @@ def column_cardinality(df: DataFrame, *, rsd: float = 0.01) -> DataFrame:
     aggregation holds one HyperLogLog per column instead of one very wide buffer for all of them.
     Values are compared as text.
     """
-    pairs = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("value"))
-                    for c in df.columns
-                ]
-            )
-        ).alias("p")
-    ).select("p.*")
+    pairs = unpivot_text(df, df.columns)
     counted = pairs.groupBy("column_name").agg(
         F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct")
     )
@@ -84,7 +75,7 @@ def frequent_values(
     ``min_share`` with exact counts.
     """
     columns = list(columns)
-    text = df.select(*[col(c).cast("string").alias(c) for c in columns])
+    text = df.selectExpr(*[f"CAST({quote(c)} AS STRING) AS {quote(c)}" for c in columns])
     rows_seen = Observation("frequent_values_rows")
     sketch = (
         text.observe(rows_seen, F.count(F.lit(1)).alias("n"))
@@ -99,11 +90,7 @@ def frequent_values(
     if not candidates or n == 0:
         return spark.createDataFrame([], "column_name string, value string, approx_rows bigint")
     cand = spark.createDataFrame(candidates, "column_name string, value string")
-    pairs = text.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).alias("value")) for c in columns])
-        ).alias("p")
-    ).select("p.*")
+    pairs = unpivot_text(text, columns)
     counted = (
         pairs.join(F.broadcast(cand), ["column_name", "value"], "left_semi")
         .groupBy("column_name", "value")

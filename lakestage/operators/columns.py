@@ -44,3 +44,23 @@ def drop_columns(df: DataFrame, names: Iterable[str], *, strict: bool = False) -
             )
     wanted = {n.lower() for n in names}
     return df.select(*[col(c) for c in df.columns if c.lower() not in wanted])
+
+
+def quote(name: str) -> str:
+    """A column name quoted for SQL expression text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def unpivot_text(
+    df: DataFrame, columns: Iterable[str], *, ids: Iterable[str] = (), name: str = "column_name",
+    value: str = "value",
+) -> DataFrame:
+    """Long form of ``columns``: one row per input row and column, ``(ids..., name, value)``, values as text.
+
+    Built with one projection and Spark's ``unpivot``, so wide tables cost no more to plan than
+    narrow ones; the rows are produced inside the scan's stage, with no shuffle.
+    """
+    ids, columns = list(ids), list(columns)
+    cols = [f"CAST({quote(c)} AS STRING) AS {quote(c)}" for c in columns]
+    text = df.selectExpr(*[quote(i) for i in ids], *cols)
+    return text.unpivot([quote(i) for i in ids], [quote(c) for c in columns], name, value)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.functions.names import col
+from lakestage.operators.columns import unpivot_text
 from lakestage.layout import MISSING_TOKENS
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -57,17 +58,9 @@ def inferred_types(
     aggregation holds three small values per group whatever the number of columns.
     """
     columns = list(columns or [c for c in df.columns if c not in by])
-    pairs = df.select(
-        *by,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), null_tokens(col(c).cast("string"), tokens).alias("v"))
-                    for c in columns
-                ]
-            )
-        ).alias("p"),
-    ).select(*by, "p.column_name", "p.v")
+    pairs = unpivot_text(df, columns, ids=by, value="raw").select(
+        *by, "column_name", null_tokens(F.col("raw"), tokens).alias("v")
+    )
     all_int, all_num, present = _checks(F.col("v"))
     out = pairs.groupBy(*by, "column_name").agg(
         all_int.alias("_int"), all_num.alias("_num"), present.alias("present")

@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakestage.functions.names import col
 from lakestage.layout import KNOWN_COLUMNS
 from lakestage.session import CSV_READ_OPTIONS
 from lakestage.sources.files import (
@@ -148,7 +147,7 @@ def read_header_group(
 ) -> DataFrame:
     """One CSV scan of files that share a header, all columns as text."""
     names = _dedupe_names(group.names)
-    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
+    schema = ", ".join(f"{_quote(n)} STRING" for n in names)
     # Landing files mark a missing value with an empty field, quoted or not.
     options = dict(CSV_READ_OPTIONS, enforceSchema="true", multiLine=str(multiline).lower(), nullValue="")
     df = spark.read.schema(schema).options(**options).csv(group.paths)
@@ -192,19 +191,20 @@ def read_files_merged(
     parts = []
     for g in groups:
         df = read_header_group(spark, g, with_source=with_source)
-        present = set(df.columns)
-        parts.append(
-            df.select(
-                *[col(c) if c in present else F.lit(None).cast("string").alias(c) for c in order],
-                *extra,
-            )
-        )
+        present = set(_dedupe_names(g.names))
+        # One projection string per column, sent in one call: the stacked scans line up by name.
+        exprs = [_quote(c) if c in present else f"CAST(NULL AS STRING) AS {_quote(c)}" for c in order]
+        parts.append(df.selectExpr(*exprs, *[_quote(c) for c in extra]))
     merged = parts[0]
     for p in parts[1:]:
-        merged = merged.unionByName(p)
+        merged = merged.union(p)
     return merged
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def dataset_folder(root: str, domain: str, dataset: str) -> str:
     return f"{root.rstrip('/')}/{domain}/{dataset}"
 
