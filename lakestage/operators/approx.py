@@ -11,35 +11,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lakestage.functions.names import col
 from lakestage.operators.columns import quote, unpivot_text
 
 
+# HyperLogLog sketch size (log2 of buckets): relative standard error about 1.04 / sqrt(2**14) = 0.8%.
+# Small sets are held exactly, so a group with one value estimates 1.
+SKETCH_LG_K = 14
+
+
+def _sketch_input(c):
+    """The value as text with a fixed one-character prefix: the sketch skips empty strings, and the
+    prefix keeps ``''`` countable without merging any two distinct values."""
+    return F.concat(F.lit("#"), c.cast("string"))
+
+
 def approx_distinct_by(
-    df: DataFrame, group: str, column: str, *, rsd: float = 0.01, alias: str = "approx_distinct"
+    df: DataFrame, group: str, column: str, *, lg_k: int = SKETCH_LG_K, alias: str = "approx_distinct"
 ) -> DataFrame:
     """Per value of ``group`` (null its own group): estimated distinct non-null values of ``column``.
 
-    HyperLogLog++ with relative standard deviation ``rsd``; small groups are counted exactly.
+    Each task folds its rows into one HyperLogLog sketch per group and only the sketches are
+    shuffled and merged, so a group holding a large share of the rows costs one sketch, not its rows.
     """
     return df.groupBy(group).agg(
-        F.approx_count_distinct(column, rsd).cast("double").alias(alias)
+        F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(col(column)), lg_k)).cast("double").alias(alias)
     )
 
 
-def column_cardinality(df: DataFrame, *, rsd: float = 0.01) -> DataFrame:
-    """One row per column: ``column_name`` and ``approx_distinct`` of its non-null values, from one pass.
+def column_cardinality(df: DataFrame, *, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """One row per column: ``column_name`` and ``approx_distinct`` of its non-null values (as text).
 
-    Rows are unpivoted to ``(column_name, value)`` pairs inside the scan and sketched per column, so the
-    aggregation holds one HyperLogLog per column instead of one very wide buffer for all of them.
-    Values are compared as text.
+    One pass: a HyperLogLog sketch per column, merged across tasks.
     """
-    pairs = unpivot_text(df, df.columns)
-    counted = pairs.groupBy("column_name").agg(
-        F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct")
+    text = df.selectExpr(*[f"concat('#', CAST({quote(c)} AS STRING)) AS {quote(c)}" for c in df.columns])
+    estimates = text.agg(
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(quote(c), lg_k)).cast("double").alias(c) for c in df.columns]
     )
-    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-    return names.join(counted, "column_name", "left").select(
-        "column_name", F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct")
+    return unpivot_text(estimates, df.columns, value="approx_distinct").select(
+        "column_name", F.col("approx_distinct").cast("double").alias("approx_distinct")
     )
 
 
