@@ -96,7 +96,7 @@ def csv_round_trip(df: DataFrame, folder: str) -> DataFrame:
         **CSV_WRITE_OPTIONS
     ).csv(folder)
     back = spark.read.schema(df.schema).options(**CSV_READ_OPTIONS, enforceSchema="false").csv(folder)
-    back = back.checkpoint()
+
     def fingerprints(side: DataFrame, sign: int) -> DataFrame:
         clean = _blank_as_null(side)
         cols = [F.col(c) for c in clean.columns]
@@ -104,20 +104,19 @@ def csv_round_trip(df: DataFrame, folder: str) -> DataFrame:
             F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"), F.lit(sign).alias("s")
         )
 
-    surplus = (
+    per_fingerprint = (
         fingerprints(back, 1)
         .unionByName(fingerprints(df, -1))
         .groupBy("h1", "h2")
-        .agg(F.sum("s").alias("d"))
+        .agg(F.sum("s").alias("d"), F.count(F.when(F.col("s") > 0, 1)).alias("r"))
     )
-    rows_written = int(written.get["n"])
-    summary = surplus.agg(
-        F.sum(F.greatest("d", F.lit(0))).alias("changed"),
+    summary = per_fingerprint.agg(
+        F.coalesce(F.sum("r"), F.lit(0)).alias("rows_read"),
+        F.coalesce(F.sum(F.greatest("d", F.lit(0))), F.lit(0)).alias("rows_changed"),
     ).first()
-    return back.agg(F.count(F.lit(1)).alias("rows_read")).select(
-        F.lit(rows_written).cast("long").alias("rows_written"),
-        F.col("rows_read"),
-        F.lit(int(summary["changed"] or 0)).cast("long").alias("rows_changed"),
+    return spark.createDataFrame(
+        [(int(written.get["n"]), int(summary["rows_read"]), int(summary["rows_changed"]))],
+        "rows_written bigint, rows_read bigint, rows_changed bigint",
     )
 
 

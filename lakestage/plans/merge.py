@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -60,13 +60,16 @@ def merge_latest(
         both = incoming.withColumn(_PRIORITY, F.lit(0))
     merged = latest_version(both, keys + [BUCKET], order, tie_breaker=_PRIORITY).drop(_PRIORITY)
     merged = merged.checkpoint()
+    written = Observation("merged_rows")
     (
-        merged.repartition(BUCKET).write.mode("overwrite")
+        merged.observe(written, F.count(F.lit(1)).alias("n"))
+        .repartition(BUCKET)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
     )
-    return merged.count()
+    return int(written.get["n"])
 
 
 def _bucket_count(path: str, default: int) -> int:
