@@ -205,6 +205,10 @@ class Lake:
         location = self.path(domain, dataset)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{domain}`")
         if self.spark.catalog.tableExists(name):
+            existing = self.spark.catalog.getTable(name)
+            if (existing.tableType or "").upper() != "EXTERNAL":
+                raise ValueError(f"{name} exists and is not an external table; it is left untouched")
+            # Dropping an external table removes only its catalog entry, never its files.
             self.spark.sql(f"DROP TABLE `{domain}`.`{dataset}`")
         options = dict(CSV_READ_OPTIONS, recursiveFileLookup="true")
         if schema is None:
