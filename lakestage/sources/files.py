@@ -54,21 +54,30 @@ def _mtime(info: pafs.FileInfo):
     return t
 
 
-def list_files(spark: SparkSession, root: str, *, tasks: int | None = None) -> DataFrame:
+def list_files(spark: SparkSession, root: str, *, tasks: int | None = None, max_depth: int = 3) -> DataFrame:
     """Every file under ``root`` at any depth: ``path`` (as Spark names it), ``length``, ``modification_time``.
 
-    Nothing is filtered out. Top-level folders are listed in parallel, one or more per task.
+    Nothing is filtered out. The driver lists folder levels (at most ``max_depth``) until there are
+    enough subfolders to keep every task busy; executors then list the subfolders recursively.
     """
     filesys, inner = filesystem(root)
-    top = filesys.get_file_info(pafs.FileSelector(inner, recursive=False))
-    top_files = [
-        (spark_path(root, inner, i.path), int(i.size or 0), _mtime(i))
-        for i in top
-        if i.type == pafs.FileType.File
-    ]
-    top_dirs = [i.path for i in top if i.type == pafs.FileType.Directory]
+    want = tasks or spark.sparkContext.defaultParallelism
+    top_files: list[tuple] = []
+    dirs = [inner]
+    for _ in range(max_depth):
+        children = [
+            i for d in dirs for i in filesys.get_file_info(pafs.FileSelector(d, recursive=False))
+        ]
+        top_files += [
+            (spark_path(root, inner, i.path), int(i.size or 0), _mtime(i))
+            for i in children
+            if i.type == pafs.FileType.File
+        ]
+        dirs = [i.path for i in children if i.type == pafs.FileType.Directory]
+        if len(dirs) >= want or not dirs:
+            break
     listing = spark.createDataFrame(top_files, LISTING_SCHEMA)
-    if not top_dirs:
+    if not dirs:
         return listing
 
     def list_tree(batches):
@@ -81,9 +90,8 @@ def list_files(spark: SparkSession, root: str, *, tasks: int | None = None) -> D
                         rows.append((spark_path(root, inner, i.path), int(i.size or 0), _mtime(i)))
             yield pd.DataFrame(rows, columns=["path", "length", "modification_time"])
 
-    dirs = spark.createDataFrame([(d,) for d in top_dirs], "dir string")
-    n = tasks or max(1, min(len(top_dirs), spark.sparkContext.defaultParallelism * 4))
-    listed = dirs.repartition(n).mapInPandas(list_tree, LISTING_SCHEMA)
+    folders = spark.createDataFrame([(d,) for d in dirs], "dir string")
+    listed = folders.repartition(max(1, min(len(dirs), want * 4))).mapInPandas(list_tree, LISTING_SCHEMA)
     return listing.unionByName(listed)
 
 

@@ -144,6 +144,7 @@ class Lake:
         full_reload: bool = False,
         single_file: bool = False,
         user: str | None = None,
+        max_records_per_file: int | None = 1_000_000,
     ) -> int:
         """Write ``df`` as headered CSV into the dataset and return the number of rows written.
 
@@ -153,6 +154,10 @@ class Lake:
         task to produce one file; the work before the shuffle stays parallel. Appends are not
         idempotent and overwrites are not atomic: a job that must survive retries writes through the
         streaming stager instead. Catalog tables over the dataset are refreshed after the write.
+
+        Files are cut at ``max_records_per_file`` rows: the dataset is read back with quoted line
+        breaks kept, which makes each file one task, so bounded files keep later reads parallel.
+        Ignored for ``single_file``.
         """
         target = self.path(domain, dataset, write=True)
         if full_reload:
@@ -162,11 +167,10 @@ class Lake:
         obs = Observation(f"write_{domain}_{dataset}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         try:
-            (
-                counted.write.mode("overwrite" if full_reload else "append")
-                .options(**CSV_WRITE_OPTIONS)
-                .csv(target)
-            )
+            writer = counted.write.mode("overwrite" if full_reload else "append").options(**CSV_WRITE_OPTIONS)
+            if max_records_per_file and not single_file:
+                writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
+            writer.csv(target)
         except Exception as e:
             raise DatasetWriteError(f"cannot write dataset {domain}/{dataset}: {e}") from e
         rows = obs.get["rows"]

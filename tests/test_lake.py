@@ -115,3 +115,19 @@ def test_read_dataset_merged_schema_and_row_index(spark, scratch):
     assert [(r["k"], r["x"], r["y"], r["z"], r["row_index"]) for r in rows] == [
         (1, "a", "b", None, 0), (2, "c", "d", None, 1), (3, None, "e", "f", 2)
     ]
+
+
+def test_listing_keeps_markers_and_empty_files_at_any_depth(spark, scratch):
+    import os
+
+    from lakestage.sources.files import list_files
+
+    # Made-up tree: files directly under the root, one deep folder, markers and an empty file.
+    for rel, text in {"a.csv": "x\n1\n", "_SUCCESS": "", "one/two/three/b.csv": "x\n2\n",
+                      "one/two/empty.csv": "", "one/.hidden": "h", "z/_SUCCESS": ""}.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{rel}") or scratch, exist_ok=True)
+        with open(f"{scratch}/{rel}", "w") as f:
+            f.write(text)
+    got = {r["path"].split(scratch + "/", 1)[1]: r["length"] for r in list_files(spark, scratch, tasks=4).collect()}
+    assert got == {"a.csv": 4, "_SUCCESS": 0, "one/two/three/b.csv": 4, "one/two/empty.csv": 0,
+                   "one/.hidden": 1, "z/_SUCCESS": 0}
