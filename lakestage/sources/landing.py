@@ -131,8 +131,11 @@ def group_by_header(headers: DataFrame) -> list[HeaderGroup]:
 
 
 def _dedupe_names(names: tuple[str, ...]) -> list[str]:
+    """Column names for a header: an empty name becomes ``_c<position>`` (as Spark names it) and a
+    repeated name gets a numeric suffix."""
     out, seen = [], {}
-    for n in names:
+    for i, n in enumerate(names):
+        n = n or f"_c{i}"
         k = n
         while k in seen:
             seen[n] += 1
@@ -180,7 +183,7 @@ def read_files_merged(
     headers = file_headers(files, root) if headers is None else headers
     groups = group_by_header(headers)
     order = columns or canonical_order(
-        [(p, list(g.names)) for g in groups for p in g.paths[:1]], required=required or []
+        [(p, _dedupe_names(g.names)) for g in groups for p in g.paths[:1]], required=required or []
     )
     if not groups:
         fields = [T.StructField(c, T.StringType()) for c in order]

@@ -241,3 +241,16 @@ def test_type_conflicts_and_typed_stacking_on_made_up_files(spark, scratch):
     assert types == {"immunization_id": "bigint", "zip_code": "string", "po_box": "double"}
     rows = sorted((r["immunization_id"], r["zip_code"], r["po_box"]) for r in stacked.collect())
     assert rows == [(1, "2134", 7.0), (2, None, 8.0), (3, "4D", 1.5)]
+
+
+def test_headers_with_blank_and_repeated_names(spark, scratch):
+    import os
+
+    # Made-up file: a trailing comma in the header and a repeated name.
+    folder = f"{scratch}/bronzehealth/immunization"
+    os.makedirs(folder)
+    with open(f"{folder}/a.csv", "w") as f:
+        f.write('immunization_id,note,NOTE,\n1,"x, y",z,w\n')
+    recs = L.LandingZone(spark, scratch).records()
+    assert recs.columns == ["immunization_id", "note", "note_1", "_c3"]
+    assert tuple(recs.first()) == ("1", "x, y", "z", "w")
