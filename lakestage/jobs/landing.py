@@ -200,7 +200,7 @@ def schema_type_conflicts(zone: LandingZone) -> DataFrame:
     )
 
 
-def typed_file_stacking(zone: LandingZone, *, broadcast_limit: int = 100_000) -> DataFrame:
+def typed_file_stacking(zone: LandingZone, *, broadcast_limit: int = 20_000) -> DataFrame:
     """Records typed per file, as a single-machine reader types each file, then stacked with widening.
 
     A column typed ``bigint`` in one file and ``string`` in another ends up text, with the first file's
