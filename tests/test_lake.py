@@ -131,3 +131,11 @@ def test_listing_keeps_markers_and_empty_files_at_any_depth(spark, scratch):
     got = {r["path"].split(scratch + "/", 1)[1]: r["length"] for r in list_files(spark, scratch, tasks=4).collect()}
     assert got == {"a.csv": 4, "_SUCCESS": 0, "one/two/three/b.csv": 4, "one/two/empty.csv": 0,
                    "one/.hidden": 1, "z/_SUCCESS": 0}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_documents_survive_a_csv_round_trip(spark, data_dir, scratch, scale):
+    docs = spark.read.parquet(f"{data_dir}/{scale}/documents.parquet")
+    out = J.csv_round_trip(docs, scratch).first()
+    assert out["rows_written"] == out["rows_read"] == docs.count()
+    assert out["rows_changed"] == 0
