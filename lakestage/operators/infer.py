@@ -29,7 +29,7 @@ def null_tokens(c: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     return F.when(~c.isin(list(tokens)), c)
 
 
-def _checks(c: Column) -> list[Column]:
+def _value_checks(c: Column) -> list[Column]:
     """Per column: every present value integral, every present value numeric, count of present values."""
     is_int = F.when(c.isNull(), True).otherwise(c.rlike(INTEGER_TEXT) & c.try_cast("bigint").isNotNull())
     is_num = F.when(c.isNull(), True).otherwise(c.rlike(DECIMAL_TEXT))
@@ -61,7 +61,7 @@ def inferred_types(
     pairs = unpivot_text(df, columns, ids=by, value="raw").select(
         *by, "column_name", null_tokens(F.col("raw"), tokens).alias("v")
     )
-    all_int, all_num, present = _checks(F.col("v"))
+    all_int, all_num, present = _value_checks(F.col("v"))
     out = pairs.groupBy(*by, "column_name").agg(
         all_int.alias("_int"), all_num.alias("_num"), present.alias("present")
     )

@@ -139,3 +139,23 @@ def test_documents_survive_a_csv_round_trip(spark, data_dir, scratch, scale):
     out = J.csv_round_trip(docs, scratch).first()
     assert out["rows_written"] == out["rows_read"] == docs.count()
     assert out["rows_changed"] == 0
+
+
+def test_read_with_schema_rejects_reordered_files(spark, scratch):
+    import os
+
+    from pyspark.sql import types as T
+
+    # Made-up files whose columns are swapped: reading by position would swap the values silently.
+    folder = f"{scratch}/d/swapped"
+    os.makedirs(folder)
+    with open(f"{folder}/a.csv", "w") as f:
+        f.write("k,x\n1,a\n")
+    with open(f"{folder}/b.csv", "w") as f:
+        f.write("x,k\nb,2\n")
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("x", T.StringType())])
+    lake = Lake(spark, scratch)
+    with pytest.raises(Exception):
+        lake.read_dataset("d", "swapped", schema=schema).collect()
+    merged = lake.read_dataset("d", "swapped", merge_schema=True)
+    assert sorted((r["k"], r["x"]) for r in merged.collect()) == [("1", "a"), ("2", "b")]
