@@ -9,9 +9,15 @@ round, which cuts the lineage and lets a lost executor recompute only the curren
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestage.session import work_root
+
+LOG = logging.getLogger(__name__)
+
 
 def connected_components(
     nodes: DataFrame, edges: DataFrame, *, node: str = "node", src: str = "src", dst: str = "dst"
@@ -21,15 +27,14 @@ def connected_components(
     ``nodes`` holds one column ``node`` (every node, linked or not); ``edges`` holds ``src``, ``dst``.
     Node ids must be comparable (text compares in code-point order).
     """
-    spark = nodes.sparkSession
-    from lakestage.session import work_root
-
-    work_root(spark)
+    work_root(nodes.sparkSession)
     links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
     links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     links = links.checkpoint()
     labels = nodes.select(F.col(node).alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    rounds = 0
     while True:
+        rounds += 1
         neighbour_min = (
             links.join(labels.select(F.col("node").alias("b"), "label"), "b")
             .groupBy("a")
@@ -53,4 +58,5 @@ def connected_components(
         labels = jumped
         if changed == 0:
             break
+    LOG.info("connected components settled after %d rounds", rounds)
     return labels.select(F.col("node").alias(node), F.col("label").alias("component"))

@@ -9,6 +9,7 @@ from lakestage.operators.columns import MissingColumnsError, derive_columns, dro
 from lakestage.sources.literal import from_columns, from_rows
 from lakestage.layout import PEOPLE_SCHEMA
 
+# Made-up address parts.
 ADDR = {
     "apartment": "4D", "street_number": "12", "primary_direction": "N", "street_name": "Élan", "street_type": "Ave",
     "secondary_direction": "NW", "po_box": "7", "city": "Town", "state": "AA", "zip_code": "02134",
@@ -37,6 +38,7 @@ def test_postal_address_template_and_nulls(spark):
 
 
 def test_full_name_and_concat(spark):
+    # Made-up names: outer spaces, an empty last name, nulls, other scripts.
     df = spark.createDataFrame(
         [("Ana", "Reyes"), ("Zoë ", ""), (None, "X"), ("Y", None), ("李", "王")], "a string, b string"
     )
