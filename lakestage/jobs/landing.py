@@ -24,6 +24,8 @@ from lakestage.sources.lake import Lake
 from lakestage.sources.landing import (
     SCAN_ORDER,
     SOURCE_FILE,
+    canonical_order,
+    group_by_header,
     dataset_folder,
     file_headers,
     find_data_files,
@@ -70,15 +72,28 @@ class LandingZone:
             self._headers = file_headers(self.data_files(), self.folder).checkpoint()
         return self._headers
 
+    def layout(self, required: list[str] | None = None) -> list[str]:
+        """Merged column order over every data file of the dataset."""
+        groups = group_by_header(self.headers())
+        return canonical_order([(p, list(g.names)) for g in groups for p in g.paths[:1]], required or [])
+
     def records(
-        self, *, with_source: bool = False, files: DataFrame | None = None, required: list[str] | None = None
+        self,
+        *,
+        with_source: bool = False,
+        files: DataFrame | None = None,
+        required: list[str] | None = None,
+        columns: list[str] | None = None,
     ) -> DataFrame:
+        """Merged records of all data files, or of ``files`` (laid out as ``columns`` if given)."""
         if files is None:
             return read_files_merged(
                 self.spark, self.data_files(), self.folder, with_source=with_source, required=required,
-                headers=self.headers(),
+                headers=self.headers(), columns=columns,
             )
-        return read_files_merged(self.spark, files, self.folder, with_source=with_source, required=required)
+        return read_files_merged(
+            self.spark, files, self.folder, with_source=with_source, required=required, columns=columns
+        )
 
 
 def list_landing_files(zone: LandingZone) -> DataFrame:
@@ -342,8 +357,13 @@ def stage_landing_dataset(
     zone: LandingZone, lake: Lake, target=("silverhealth", "immunization_staged"), *, full_reload=False,
     files: DataFrame | None = None,
 ) -> DataFrame:
-    """Stage every data file of the landing dataset (or the given files) into ``target``; return it read back."""
-    staged = stage_records(zone.records(files=files, required=KNOWN_COLUMNS))
+    """Stage every data file of the landing dataset (or the given files) into ``target``; return it read back.
+
+    The columns are those of the whole dataset, so staging a subset of its files yields the same
+    columns as staging all of them.
+    """
+    layout = zone.layout(required=KNOWN_COLUMNS)
+    staged = stage_records(zone.records(files=files, columns=layout))
     lake.write_dataset(staged, *target, full_reload=full_reload)
     return Lake(lake.spark, lake.write_root).read_dataset(*target)
 

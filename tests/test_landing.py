@@ -254,3 +254,22 @@ def test_headers_with_blank_and_repeated_names(spark, scratch):
     recs = L.LandingZone(spark, scratch).records()
     assert recs.columns == ["immunization_id", "note", "note_1", "_c3"]
     assert tuple(recs.first()) == ("1", "x, y", "z", "w")
+
+
+def test_staging_a_subset_keeps_the_dataset_columns(spark, scratch):
+    import os
+
+    from lakestage.sources.lake import Lake
+
+    # Made-up files: only the second carries facility_code.
+    folder = f"{scratch}/zone/bronzehealth/immunization"
+    os.makedirs(folder)
+    with open(f"{folder}/a.csv", "w") as f:
+        f.write("immunization_id,client_id\n1,100000001\n")
+    with open(f"{folder}/b.csv", "w") as f:
+        f.write("immunization_id,client_id,facility_code\n2,100000002,F1\n")
+    zone = L.LandingZone(spark, f"{scratch}/zone")
+    only_a = zone.data_files().where(F.col("path").endswith("/a.csv"))
+    out = L.stage_landing_dataset(zone, Lake(spark, f"{scratch}/silver"), files=only_a)
+    assert out.columns == ["immunization_id", "client_id", "facility_code", "client_full_name", "Address"]
+    assert [tuple(r) for r in out.collect()] == [("1", "100000001", None, None, None)]
