@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakestage.functions.names import col
 from lakestage.layout import KNOWN_COLUMNS, MISSING_TOKENS
 from lakestage.operators.columns import unpivot_text
-from lakestage.operators.indexing import with_row_index
+from lakestage.operators.indexing import with_file_row_index
 from lakestage.operators.infer import inferred_types, typed_scan
 from lakestage.operators.union import union_by_name
 from lakestage.plans.staging import immunization_recipe, stage
@@ -116,10 +116,9 @@ def merged_records(zone: LandingZone) -> DataFrame:
 def landing_row_index(zone: LandingZone) -> DataFrame:
     """Merged records numbered 0..n-1 by file path (byte order), then position within the file."""
     recs = zone.records(with_source=True)
-    # Byte order of UTF-8 text equals code-point order, which binary comparison gives.
-    ordered = recs.withColumn("_path_key", F.col(SOURCE_FILE).cast("binary"))
-    indexed = with_row_index(ordered, ["_path_key", SCAN_ORDER])
-    return indexed.drop("_path_key", SOURCE_FILE, SCAN_ORDER)
+    # Files are ordered by the bytes of their path (UTF-8 byte order equals code-point order).
+    indexed = with_file_row_index(recs, SOURCE_FILE, SCAN_ORDER)
+    return indexed.drop(SOURCE_FILE, SCAN_ORDER)
 
 
 def infer_landing_types(zone: LandingZone) -> DataFrame:

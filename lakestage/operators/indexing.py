@@ -40,3 +40,61 @@ def with_row_index(
         .withColumn(name, (F.col("_off") + pos).cast("long"))
         .drop("_mid", "_part", "_off")
     )
+
+
+def prefix_sum(df: DataFrame, order: Sequence[str], value: str, name: str = "offset") -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows before this one in ``order`` (exclusive).
+
+    Same scheme as ``with_row_index``: range partitions, running sums inside each partition, and a
+    running total over one row per partition.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    tagged = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright("_mid", _POS_BITS))
+        .checkpoint()
+    )
+    before = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    within = tagged.withColumn("_in", F.coalesce(F.sum(value).over(before), F.lit(0)))
+    totals = tagged.groupBy("_part").agg(F.sum(value).alias("_t"))
+    offsets = totals.select(
+        "_part",
+        F.coalesce(
+            F.sum("_t").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
+    )
+    return (
+        within.join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_off") + F.col("_in")).cast("long"))
+        .drop("_mid", "_part", "_in", "_off")
+    )
+
+
+def with_file_row_index(
+    df: DataFrame, file_col: str, position_col: str, name: str = "row_index", *, broadcast_limit: int = 200_000
+) -> DataFrame:
+    """Number rows 0..n-1 by file (byte order of the path), then by position within the file.
+
+    For rows read whole-file-per-task, where ``position_col`` (a ``monotonically_increasing_id`` taken
+    at the scan) is consecutive within each file. Only a per-file table is ordered: its prefix sums
+    give each file's first index, and a row's index is that offset plus its distance from the file's
+    first position. The per-file table is broadcast when it has at most ``broadcast_limit`` files;
+    otherwise it is joined by file.
+    """
+    per_file = (
+        df.groupBy(file_col)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(position_col).alias("_first"))
+        .withColumn("_path_key", F.col(file_col).cast("binary"))
+    )
+    offsets = prefix_sum(per_file, ["_path_key"], "_n", "_file_offset").drop("_n", "_path_key")
+    side = F.broadcast(offsets) if offsets.count() <= broadcast_limit else offsets
+    return (
+        df.join(side, file_col)
+        .withColumn(name, (F.col("_file_offset") + F.col(position_col) - F.col("_first")).cast("long"))
+        .drop("_file_offset", "_first")
+    )

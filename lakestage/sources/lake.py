@@ -113,7 +113,7 @@ class Lake:
         )
 
     def _read_merged(self, domain: str, dataset: str, row_index: str | None) -> DataFrame:
-        from lakestage.operators.indexing import with_row_index
+        from lakestage.operators.indexing import with_file_row_index
         from lakestage.sources.landing import SCAN_ORDER, SOURCE_FILE, find_data_files, read_files_merged
 
         folder = self.path(domain, dataset)
@@ -124,10 +124,8 @@ class Lake:
         df = read_files_merged(self.spark, files, folder, with_source=bool(row_index))
         if not row_index:
             return df
-        keyed = df.withColumn("_path_key", F.col(SOURCE_FILE).cast("binary"))
-        return with_row_index(keyed, ["_path_key", SCAN_ORDER], row_index).drop(
-            "_path_key", SOURCE_FILE, SCAN_ORDER
-        )
+        indexed = with_file_row_index(df, SOURCE_FILE, SCAN_ORDER, row_index)
+        return indexed.drop(SOURCE_FILE, SCAN_ORDER)
 
     def list_dataset_files(self, domain: str, dataset: str) -> DataFrame:
         """Every file of the dataset at any depth, with ``path``, ``length`` and ``modification_time``."""

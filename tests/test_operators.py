@@ -107,3 +107,20 @@ def test_operators_take_names_literally(spark):
     assert latest_version(df, "a.b", "t").first()["c d"] == "y"
     assert union_by_name(df, df.select("t")).count() == 4
     assert infer_types(df) == {"a.b": "bigint", "c d": "string", "t": "bigint"}
+
+
+def test_prefix_sum_and_file_row_index(spark):
+    from lakestage.operators.indexing import prefix_sum, with_file_row_index
+
+    df = spark.createDataFrame([(f"k{i:03d}", i % 7) for i in range(300)], "k string, v long").repartition(5)
+    got = {r["k"]: r["offset"] for r in prefix_sum(df, ["k"], "v").collect()}
+    running, expected = 0, {}
+    for i in range(300):
+        expected[f"k{i:03d}"] = running
+        running += i % 7
+    assert got == expected
+    # Made-up "files": positions are consecutive within each file, as a whole-file scan assigns them.
+    rows = [(f"file:/z/{f}.csv", 1000 * n + j) for n, f in enumerate(["b", "a", "é", "c"]) for j in range(n + 2)]
+    out = with_file_row_index(spark.createDataFrame(rows, "f string, pos long"), "f", "pos").collect()
+    order = sorted(rows, key=lambda r: (r[0].encode(), r[1]))
+    assert sorted((r["row_index"], r["f"], r["pos"]) for r in out) == [(i, f, p) for i, (f, p) in enumerate(order)]
