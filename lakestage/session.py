@@ -65,3 +65,30 @@ CSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
     "nullValue": "\u0000",
 }
+
+
+class session_conf:
+    """Set a session configuration inside a ``with`` block and restore it afterwards.
+
+    A streaming query copies the session configuration when it starts, so settings that must be
+    fixed for the life of a query's state (such as its number of state partitions) can be given to
+    one query without changing the session for other work.
+    """
+
+    def __init__(self, spark: SparkSession, key: str, value: str | None):
+        self.spark, self.key, self.value = spark, key, value
+        self.before: str | None = None
+
+    def __enter__(self):
+        if self.value is not None:
+            self.before = self.spark.conf.get(self.key, None)
+            self.spark.conf.set(self.key, self.value)
+        return self
+
+    def __exit__(self, *exc):
+        if self.value is not None:
+            if self.before is None:
+                self.spark.conf.unset(self.key)
+            else:
+                self.spark.conf.set(self.key, self.before)
+        return False
