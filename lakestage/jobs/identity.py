@@ -8,6 +8,9 @@ placeholder SSN, say) costs one row per client, not one per pair.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,7 +95,7 @@ def near_duplicate_clients(records: DataFrame) -> DataFrame:
                     F.struct(
                         F.lit(kind).alias("kind"),
                         F.when(
-                            F.greatest(*[F.col(p).isNull() for p in _KEY_PARTS[kind]]) == F.lit(False),
+                            reduce(and_, [F.col(p).isNotNull() for p in _KEY_PARTS[kind]]),
                             F.concat_ws("#", F.lit(kind), build()),
                         ).alias("key"),
                     )

@@ -159,3 +159,14 @@ def test_read_with_schema_rejects_reordered_files(spark, scratch):
         lake.read_dataset("d", "swapped", schema=schema).collect()
     merged = lake.read_dataset("d", "swapped", merge_schema=True)
     assert sorted((r["k"], r["x"]) for r in merged.collect()) == [("1", "a"), ("2", "b")]
+
+
+def test_written_files_are_cut_at_the_record_bound(spark, scratch):
+    from lakestage.sources.files import is_hidden_name, list_files
+
+    lake = Lake(spark, scratch)
+    df = spark.range(0, 5).selectExpr("CAST(id AS STRING) AS id").coalesce(1)
+    assert lake.write_dataset(df, "d", "cut", max_records_per_file=2) == 5
+    files = list_files(spark, lake.path("d", "cut")).where(~is_hidden_name(F.col("path"))).count()
+    assert files == 3
+    assert lake.read_dataset("d", "cut").count() == 5
