@@ -28,6 +28,9 @@ class Schedule:
 # Sources take these schedules in turn, in code-point order of their names, null last.
 SCHEDULES = (Schedule(3, -0.5), Schedule(1), Schedule(2, 0.5))
 
+# Sources are keyed by "=" and their name, so the key of a null source differs from all of them.
+NO_SOURCE = ""
+
 
 def word_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source``, the number of words ``size`` (null text: 0) and ``draw``, a fixed random number."""
@@ -41,7 +44,7 @@ def word_sizes(docs: DataFrame) -> DataFrame:
 
 
 def source_targets(totals: DataFrame, share: float, most: float, schedules: tuple[Schedule, ...]) -> DataFrame:
-    """Add ``target``, ``mean`` and ``drift`` to one row per source with its ``source_size``.
+    """Add ``target`` and ``drift`` to one row per source (``_key``) with its ``source_size``.
 
     The targets sum to ``share`` times all words, split by mean weight. None exceeds ``most`` times its
     source; what a full source cannot take goes to the others by weight. With the sources sorted by how early
@@ -49,17 +52,17 @@ def source_targets(totals: DataFrame, share: float, most: float, schedules: tupl
     sources gives.
     """
     pick = lambda f: F.element_at(F.array(*[F.lit(float(f(s))) for s in schedules]), F.col("turn"))
-    by_name = Window.orderBy(F.col("source").asc_nulls_last())
+    by_name = Window.orderBy(F.col("_key") == NO_SOURCE, "_key")
     t = totals.withColumn("turn", ((F.row_number().over(by_name) - 1) % len(schedules) + 1).cast("int"))
     t = t.withColumns({"mean": pick(lambda s: s.mean), "drift": pick(lambda s: s.drift)})
     t = t.withColumn("full", F.col("source_size") * F.lit(float(most)))
-    by_level = Window.orderBy(F.col("full") / F.col("mean"), F.col("source").asc_nulls_last())
+    by_level = Window.orderBy(F.col("full") / F.col("mean"), "_key")
     filled = F.coalesce(F.sum("full").over(by_level.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     open_weight = F.sum("mean").over(by_level.rowsBetween(0, Window.unboundedFollowing))
     everyone = Window.partitionBy()
     t = t.withColumn("level", (F.sum("source_size").over(everyone) * F.lit(float(share)) - filled) / open_weight)
     t = t.withColumn("target", F.least("full", F.max("level").over(everyone) * F.col("mean")))
-    return t.select("source", "source_size", "target", "mean", "drift")
+    return t.select("_key", "source_size", "target", "drift")
 
 
 def moment(used: Column, drift: Column) -> Column:
@@ -89,47 +92,33 @@ def mix(
 
     A source may hold most rows: its running word count is cut into ``buckets``, each summed on its own.
     """
-    added = ("source_size", "target", "taken", "first_at", "again_at", "_bucket", "_plan")
-    rows = sized.drop(*added).withColumn("_bucket", F.pmod("draw", F.lit(buckets)).cast("int"))
-    sums = rows.groupBy("source", "_bucket").agg(F.sum("size").alias("words"))
+    added = ("source_size", "target", "taken", "first_at", "again_at")
+    key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(NO_SOURCE))
+    rows = sized.drop(*added).withColumns({"_key": key, "_bucket": F.pmod("draw", F.lit(buckets)).cast("int")})
+    sums = rows.groupBy("_key", "_bucket").agg(F.sum("size").alias("words"))
+    targets = source_targets(sums.groupBy("_key").agg(F.sum("words").alias("source_size")), share, most, schedules)
     before = F.sum("words").over(
-        Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    totals = (
-        sums.withColumn("before", F.coalesce(before, F.lit(0)))
-        .groupBy("source")
-        .agg(
-            F.sum("words").alias("source_size"),
-            F.map_from_entries(F.collect_list(F.struct("_bucket", "before"))).alias("offsets"),
-        )
-    )
-    targets = source_targets(totals.select("source", "source_size"), share, most, schedules)
-    same = lambda a, b: a["source"].eqNullSafe(b["source"])
-    o = totals.select("source", "offsets")
-    plan = targets.join(o, same(targets, o)).select(
-        targets["source"].alias("_source"), F.struct("source_size", "target", "drift", "offsets").alias("_plan")
+        Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     )
-    placed = rows.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
-    order = Window.partitionBy("source", "_bucket").orderBy("draw", "size")
+    plan = sums.select("_key", "_bucket", F.coalesce(before, F.lit(0)).alias("_before")).join(targets, "_key")
+    order = Window.partitionBy("_key", "_bucket").orderBy("draw", "size")
     earlier = F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    start = F.element_at("_plan.offsets", F.col("_bucket")) + F.col("_earlier")
-    placed = placed.withColumn("_earlier", earlier).withColumn("_start", start)
+    placed = rows.withColumn("_earlier", earlier).join(plan, ["_key", "_bucket"])
+    placed = placed.withColumn("_start", F.col("_before") + F.col("_earlier"))
 
-    total, words = F.col("_plan.source_size"), F.round("_plan.target").cast("long")
+    total, words = F.col("source_size"), F.round("target").cast("long")
     use = lambda k: F.greatest(F.lit(0), F.least(F.col("size"), words - k * total - F.col("_start")))
     passes = int(-(-most // 1))
-    at = lambda k: F.when(use(k) > 0, moment((k * total + F.col("_start")) / words, F.col("_plan.drift")))
+    at = lambda k: F.when(use(k) > 0, moment((k * total + F.col("_start")) / words, F.col("drift")))
     return (
         placed.withColumns(
             {
-                "source_size": total,
-                "target": F.col("_plan.target"),
                 "taken": sum((use(k) for k in range(1, passes)), use(0)).cast("long"),
                 "first_at": at(0),
                 "again_at": at(1),
             }
         )
-        .drop("_bucket", "_plan", "_earlier", "_start")
+        .drop("_key", "_bucket", "_before", "_earlier", "_start", "drift")
         .repartitionByRange(F.col("first_at").asc_nulls_last(), F.col("draw"))
         .sortWithinPartitions(F.col("first_at").asc_nulls_last(), F.col("draw"))
     )
