@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestage.llm import mixture, quality, secrets, shards
+from lakestage.llm import bpe, mixture, quality, secrets, shards, simhash
 from lakestage.llm.text import stored, table
 from lakestage.session import fresh_dir
 
@@ -47,3 +49,23 @@ def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join(F.transform(base, label), ","), 256).alias("base_sha256"),
         F.array_join(F.transform("findings", label), ",").alias("spans"),
     )
+
+
+def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Group all documents whose 3-word SimHash fingerprints are linked by at most two differing bits."""
+    docs = table(spark, tables, "documents")
+    prints = stored(docs.select("doc_id", simhash.simhash("text", 3).alias("fp")), "document-fingerprints")
+    found = prints.join(simhash.groups(prints, distance=2), "fp")
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def bpe_round_trip(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode and decode all documents, with digests of both results. ``tokenizers`` defaults to ``TOKENIZER_DIR``."""
+    vocabulary = bpe.read_vocabulary(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = bpe.encode(table(spark, tables, "documents"), vocabulary)
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
+    )
