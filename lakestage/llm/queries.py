@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestage.llm import bpe, mixture, quality, secrets, shards, simhash
+from lakestage.llm import bpe, language, mixture, neighbours, quality, repeats, secrets, shards, simhash
 from lakestage.llm.text import stored, table
 from lakestage.session import fresh_dir
 
@@ -69,3 +69,26 @@ def bpe_round_trip(spark: SparkSession, tables: str, tokenizers: str | None = No
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
     )
+
+
+def language_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Predict every document's language; a quarter of the documents, chosen by id, is never learned from."""
+    docs = table(spark, tables, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+    model = language.fit(*language.labelled_excerpts(docs.where(~held_out)))
+    found = language.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "language.*")
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    vectors = neighbours.usable(table(spark, tables, "embeddings"), 1024)
+    return neighbours.top_k(vectors, lambda i: i % 100 == 0, 10)
+
+
+def repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
+    """Remove all strings of 200 bytes that occur more than once in the documents."""
+    unique = repeats.without_repeats(table(spark, tables, "documents").select("doc_id", "text"))
+    return unique.select(
+        "doc_id", "unique.n_bytes", "unique.n_removed", "unique.n_spans", F.sha2("unique.kept", 256).alias("kept_sha256")
+    )
