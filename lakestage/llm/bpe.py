@@ -21,15 +21,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestage.llm.text import whole_text
+from lakestage.llm.text import rows_of, whole_text
 
 # How byte-level BPE vocabularies of this family cut text into words.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-BLOCK_CHARS = 32_000_000  # a block ends with the document that reaches this many characters
+BLOCK_CHARS = 16_000_000  # a block ends with the document that reaches this many characters
 STEP_WORDS = 1_000_000  # positions turned into ids at a time
+SENT_WORDS = 200_000  # encoded words gathered before they are sent back to their blocks
 
 
 class _Numbers(dict):
@@ -75,6 +76,12 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(halves.T).view("<u4").ravel()
 
 
+def _runs(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indexes begin, begin + 1, ... of every run, one run after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(begins - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def _blocks(batches: Iterable[pa.RecordBatch], special: list[str]) -> Iterator[tuple[int, pa.Array, list[int], np.ndarray, list[str]]]:
     """Blocks of a partition: key, document ids, words per document, word numbers and the distinct words.
 
@@ -89,7 +96,7 @@ def _blocks(batches: Iterable[pa.RecordBatch], special: list[str]) -> Iterator[t
         return int.from_bytes(digest, "little", signed=True), ids, counts, np.concatenate(parts), words
 
     for batch in batches:
-        for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for i, text in rows_of(batch):
             words = split_words(text, special)
             parts.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
             ids.append(i)
@@ -103,17 +110,19 @@ def _blocks(batches: Iterable[pa.RecordBatch], special: list[str]) -> Iterator[t
         yield block()
 
 
-def encode(docs: DataFrame, vocabulary: str, id_column: str = "doc_id") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` of every row: the token ids of the whole text, packed as little-endian unsigned 32-bit numbers.
 
     Ids equal those of the tokenizer file whose content is ``vocabulary`` (see ``read_vocabulary``), with no special
     tokens added; a special token written out in a text is that token. Null and empty texts give no ids.
     Repeated rows and ids stay separate rows.
 
+    With ``decoded``, the result also has what ``decode`` makes of the ids, joined in the task that has them at hand.
+
     ``docs`` is read twice and has to give the same partitions both times, as tables in files do. If it
     does not, the job fails instead of mixing up words.
     """
-    special = _special(vocabulary)
+    special, table = _special(vocabulary), pieces(vocabulary) if decoded else []
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("doc_id"), whole_text("text").alias("text"))
 
@@ -139,42 +148,64 @@ def encode(docs: DataFrame, vocabulary: str, id_column: str = "doc_id") -> DataF
         tokenizer = Tokenizer.from_str(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        for batch in batches:
-            words = batch.column(0).dictionary_encode()
-            coded = tokenizer.encode_batch(words.dictionary.to_pylist(), add_special_tokens=False)
-            packed = pa.array([np.array(c.ids, "<u4").tobytes() for c in coded], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(1), batch.column(2), packed.take(words.indices)], ["block", "number", "coded"]
+
+        def sent_back(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+            """One row per block: the numbers of its words, how many ids each has, and the ids."""
+            table = pa.Table.from_batches(rows).combine_chunks()
+            words = table["word"].combine_chunks().dictionary_encode()
+            coded = [c.ids for c in tokenizer.encode_batch(words.dictionary.to_pylist(), add_special_tokens=False)]
+            sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+            ids = np.fromiter((i for c in coded for i in c), np.uint32, sizes.sum())
+            begins, block = np.cumsum(sizes) - sizes, table["block"].to_numpy()
+            order = np.argsort(block, kind="stable")
+            which, number = words.indices.to_numpy()[order], table["number"].to_numpy()[order]
+            keys, at = np.unique(block[order], return_index=True)
+            out = []
+            for lo, hi in zip(at, [*at[1:], len(order)]):
+                w = which[lo:hi]
+                out.append((_pack(number[lo:hi]), _pack(sizes[w]), _pack(ids[_runs(begins[w], sizes[w])])))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(keys), *(pa.array(c, pa.binary()) for c in zip(*out))], ["block", "number", "size", "ids"]
             )
 
+        rows, waiting = [], 0
+        for batch in batches:
+            rows.append(batch)
+            waiting += batch.num_rows
+            if waiting >= SENT_WORDS:
+                yield sent_back(rows)
+                rows, waiting = [], 0
+        if waiting:
+            yield sent_back(rows)
+
     def fill_in(left: pa.Table, right: pa.Table) -> pa.Table:
-        if left.num_rows != 1 or right.num_rows != left["words"][0].as_py():
+        joined = lambda c: np.concatenate([_unpack(x.as_py()) for x in right[c]] or [np.zeros(0, np.uint32)])
+        number, sizes, ids = joined("number"), joined("size").astype(np.int64), joined("ids")
+        if left.num_rows != 1 or len(number) != left["words"][0].as_py():
             raise RuntimeError("the documents were partitioned differently on the second read; write them to files first")
-        coded = right["coded"].combine_chunks().take(pa.array(np.argsort(right["number"].to_numpy())))
-        coded = coded.combine_chunks() if isinstance(coded, pa.ChunkedArray) else coded
-        ids = np.frombuffer(b"".join(coded.to_pylist()), "<u4")
-        sizes = np.fromiter((len(c.as_py()) // 4 for c in coded), np.int64, len(coded))
-        begins = np.cumsum(sizes) - sizes
+        order = np.argsort(number)
+        begins, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
         numbers, counts = _unpack(left["numbers"][0].as_py()), np.array(left["counts"][0].as_py(), np.int64)
         ends, out, lo = np.cumsum(counts), [], 0
         while lo < len(counts):
             start = ends[lo] - counts[lo]
             hi = max(lo + 1, int(np.searchsorted(ends, start + STEP_WORDS, "right")))
             words = numbers[start : ends[hi - 1]]
-            n = sizes[words]
-            upto = np.concatenate([[0], np.cumsum(n)])
-            flat = ids[np.repeat(begins[words] - upto[:-1], n) + np.arange(upto[-1])].tobytes()
+            upto = np.concatenate([[0], np.cumsum(sizes[words])])
+            flat = ids[_runs(begins[words], sizes[words])].tobytes()
             cuts = 4 * upto[np.concatenate([[start], ends[lo:hi]]) - start]
             out += [flat[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
             lo = hi
         ids_type = left.schema.field("ids").type.value_type
-        return pa.table({"doc_id": pa.array(left["ids"][0].as_py(), ids_type), "ids": pa.array(out, pa.binary())})
+        columns = {"doc_id": pa.array(left["ids"][0].as_py(), ids_type), "ids": pa.array(out, pa.binary())}
+        return pa.table(columns | ({"decoded": _joined_pieces(columns["ids"], table)} if decoded else {}))
 
     filed = texts.mapInArrow(documents, f"block long, ids array<{kind}>, counts array<long>, numbers binary, words long")
     words = texts.mapInArrow(word_lists, "word string, block long, number int")
-    coded = words.repartition("word").sortWithinPartitions("word").mapInArrow(encode_words, "block long, number int, coded binary")
+    by_word = words.repartition("word").sortWithinPartitions("word")
+    coded = by_word.mapInArrow(encode_words, "block long, number binary, size binary, ids binary")
     together = filed.groupBy("block").cogroup(coded.groupBy("block"))
-    return together.applyInArrow(fill_in, f"doc_id {kind}, ids binary")
+    return together.applyInArrow(fill_in, f"doc_id {kind}, ids binary" + ", decoded string" * decoded)
 
 
 def pieces(vocabulary: str) -> list[bytes]:
@@ -192,6 +223,15 @@ def pieces(vocabulary: str) -> list[bytes]:
     return [table.get(i, b"") for i in range(max(table) + 1)]
 
 
+def _joined_pieces(ids: pa.Array, table: list[bytes]) -> pa.Array:
+    def text(packed: pa.Scalar) -> str | None:
+        if not packed.is_valid:
+            return None
+        return b"".join(map(table.__getitem__, np.frombuffer(packed.as_py(), "<u4").tolist())).decode("utf-8", "replace")
+
+    return pa.array(map(text, ids), pa.string())
+
+
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """``encoded`` with the column ``decoded``: the text that its packed ``ids`` stand for.
 
@@ -202,8 +242,6 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
-        piece = table.__getitem__
-        rows = (None if b is None else np.frombuffer(b, "<u4").tolist() for b in ids.to_pylist())
-        return pa.array([None if r is None else b"".join(map(piece, r)).decode("utf-8", "replace") for r in rows], pa.string())
+        return _joined_pieces(ids, table)
 
     return encoded.withColumn("decoded", text("ids"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestage.llm import bpe, language, mixture, neighbours, quality, repeats, secrets, shards, simhash
+from lakestage.llm import bpe, extract, language, mixture, neighbours, quality, repeats, secrets, shards, simhash
 from lakestage.llm.text import stored, table
 from lakestage.session import fresh_dir
 
@@ -62,8 +62,7 @@ def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode all documents, with digests of both results. ``tokenizers`` defaults to ``TOKENIZER_DIR``."""
     vocabulary = bpe.read_vocabulary(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = bpe.encode(table(spark, tables, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode(table(spark, tables, "documents"), vocabulary, decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -92,3 +91,10 @@ def repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
     return unique.select(
         "doc_id", "unique.n_bytes", "unique.n_removed", "unique.n_spans", F.sha2("unique.kept", 256).alias("kept_sha256")
     )
+
+
+def main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page, by a block labeller trained on re-laid-out text of at most 200 pages."""
+    pages = table(spark, tables, "pages").select("page_id", "url", "html")
+    labeller = extract.train(extract.sample_blocks(pages, 200))
+    return extract.main_text(pages, labeller).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
