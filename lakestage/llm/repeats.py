@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestage.llm.text import stored, whole_text
+from lakestage.llm.text import rows_of, stored, whole_text
 
 WIDTH = 200  # bytes of a string whose repetition counts
 GRAM = 64  # bytes hashed for an anchor
 REACH = WIDTH - GRAM + 1  # anchor candidates in a window
-BUFFER = 8_000_000  # bytes hashed at a time
-SHARD = 4_000_000  # bytes under one suffix array
+BUFFER = 1_000_000  # bytes hashed at a time
+SHARD = 1_500_000  # bytes under one suffix array
 FILTER_LOG2 = 27  # bits of the filter for repeated anchors
 
 _ODD = 0x9E3779B97F4A7C15
@@ -56,7 +56,7 @@ def _buffers(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[int
     """Texts joined into buffers: each piece's row key, its offset in the text, where it starts, and the bytes."""
     keys, offsets, starts, parts, size = [], [], [0], [], 0
     for batch in batches:
-        for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for key, text in rows_of(batch):
             data = text.encode("utf-8", "surrogatepass")
             for at in range(0, max(len(data) - WIDTH + 1, 0), BUFFER - WIDTH + 1):  # pieces overlap by a window less one byte
                 piece = data[at : at + BUFFER]
@@ -92,7 +92,8 @@ def anchor_runs(data: np.ndarray, starts: list[int]) -> tuple[np.ndarray, np.nda
 
 
 def _slot(h: np.ndarray) -> np.ndarray:
-    return h.view(np.uint64) >> np.uint64(64 - FILTER_LOG2)
+    """The filter's bit for an anchor, from its low bits: being smallest in a window, anchors have similar high bits."""
+    return h.view(np.uint64) & np.uint64((1 << FILTER_LOG2) - 1)
 
 
 def suffix_order(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -186,7 +187,7 @@ def repeated_spans(docs: DataFrame, crowd: int = 2000) -> DataFrame:
     """``key`` (MD5 of a text) and ``spans``: byte ranges covered by repeated windows, for texts that have some.
 
     ``docs`` has the column ``text``. Ranges may overlap and come in no order. Anchors with more than ``crowd``
-    occurrences are split over several shards.
+    different fragments are split over several shards.
     """
     texts = docs.select(F.md5(F.encode(whole_text("text"), "UTF-8")).alias("key"), whole_text("text").alias("text"))
 
@@ -194,11 +195,11 @@ def repeated_spans(docs: DataFrame, crowd: int = 2000) -> DataFrame:
         for _, _, starts, data in _buffers(batches):
             yield pa.RecordBatch.from_arrays([pa.array(anchor_runs(data, starts)[2])], ["anchor"])
 
-    counts = texts.mapInArrow(anchors, "anchor long").groupBy("anchor").agg(F.count("*").alias("n"))
+    counts = texts.select(F.lit("").alias("key"), "text").mapInArrow(anchors, "anchor long").groupBy("anchor").agg(F.count("*").alias("n"))
     repeated = stored(counts.where("n > 1"), "repeated-anchors")
     # The filter has a fixed size: a corpus with more repeated anchors passes more text on, never less.
-    slot = F.shiftrightunsigned("anchor", 64 - FILTER_LOG2)
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_LOG2}) & 63 as int))")
+    slot = F.col("anchor").bitwiseAND(F.lit((1 << FILTER_LOG2) - 1))
+    bit = F.expr("shiftleft(1L, cast(anchor & 63 as int))")
     words = repeated.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     known = np.zeros(1 << FILTER_LOG2 - 6, np.uint64)
     known[words["at"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
@@ -225,10 +226,10 @@ def repeated_spans(docs: DataFrame, crowd: int = 2000) -> DataFrame:
                 )
 
     found = texts.mapInArrow(fragments, "anchor long, digest binary, fragment binary, key string, begin long")
+    found = stored(found, "text-fragments")
     distinct = found.groupBy("anchor", "digest", "fragment").agg(F.count("*").alias("copies"))
-    crowded = stored(
-        repeated.where(F.col("n") > crowd).select("anchor", F.ceil(F.col("n") / crowd).cast("int").alias("parts")), "crowded-anchors"
-    )
+    kinds = found.select("anchor", "digest").distinct().groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > crowd)
+    crowded = stored(kinds.select("anchor", F.ceil(F.col("n") / crowd).cast("int").alias("parts")), "crowded-anchors")
     part = F.pmod(F.xxhash64("digest"), F.coalesce("parts", F.lit(1))).cast("int")
     dealt = distinct.join(crowded, "anchor", "left").withColumn("part", part)
     dealt = dealt.select("anchor", "part", "digest", "fragment", "copies", F.col("parts").isNotNull().alias("split"))
@@ -245,17 +246,24 @@ def repeated_spans(docs: DataFrame, crowd: int = 2000) -> DataFrame:
             if todo:
                 for i, twice in zip(todo, repeated_windows([rows[i][3] for i in todo])):
                     flags[i] = flags[i] | twice
-            hashes = [
-                rolling_hashes(np.frombuffer(r[3], np.uint8), WIDTH).view(np.int64).tolist() if r[5] else [] for r in rows
-            ]
-            keep = [i for i in range(len(rows)) if rows[i][5] or flags[i].any()]
+            # Copies of a window in one part are known by now, so one of them stands for all in the merge.
+            seen, sent = set(), [([], []) for _ in rows]
+            for r, (at, hashes) in zip(rows, sent):
+                if r[5]:
+                    for i, h in enumerate(rolling_hashes(np.frombuffer(r[3], np.uint8), WIDTH).view(np.int64).tolist()):
+                        if (r[1], h) not in seen:
+                            seen.add((r[1], h))
+                            at.append(i)
+                            hashes.append(h)
+            keep = [i for i in range(len(rows)) if sent[i][0] or flags[i].any()]
             return pa.RecordBatch.from_pydict(
                 {
                     "digest": pa.array([rows[i][2] for i in keep], pa.binary()),
                     "lo": pa.array([_edges(flags[i])[::2] for i in keep], pa.list_(pa.int64())),
                     "hi": pa.array([_edges(flags[i])[1::2] for i in keep], pa.list_(pa.int64())),
                     "part": pa.array([rows[i][1] for i in keep], pa.int32()),
-                    "hashes": pa.array([hashes[i] for i in keep], pa.list_(pa.int64())),
+                    "at": pa.array([sent[i][0] for i in keep], pa.list_(pa.int64())),
+                    "hash": pa.array([sent[i][1] for i in keep], pa.list_(pa.int64())),
                 }
             )
 
@@ -271,7 +279,7 @@ def repeated_spans(docs: DataFrame, crowd: int = 2000) -> DataFrame:
             yield shard(waiting)
 
     grouped = dealt.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-    searched = stored(grouped.mapInArrow(search, "digest binary, lo array<long>, hi array<long>, part int, hashes array<long>"), "shard-repeats")
+    searched = stored(grouped.mapInArrow(search, "digest binary, lo array<long>, hi array<long>, part int, at array<long>, hash array<long>"), "shard-repeats")
 
     def merge(windows: pa.Table) -> pa.Table:
         """Windows of one range of hashes that more than one part of a split anchor holds."""
@@ -287,11 +295,11 @@ def repeated_spans(docs: DataFrame, crowd: int = 2000) -> DataFrame:
                 merged = np.union1d(merged, h[run])
         return windows.filter(pa.array(both)).select(["digest", "at"])
 
-    windows = searched.where(F.size("hashes") > 0).select("digest", "part", F.posexplode("hashes").alias("at", "hash"))
+    windows = searched.select("digest", "part", F.explode(F.arrays_zip("at", "hash")).alias("w")).select("digest", "part", "w.*")
     windows = windows.withColumn("bucket", F.shiftright("hash", 50))
-    crossing = windows.groupBy("bucket").applyInArrow(merge, "digest binary, at int")
+    crossing = windows.groupBy("bucket").applyInArrow(merge, "digest binary, at long")
     local = searched.select("digest", F.explode(F.arrays_zip("lo", "hi")).alias("r")).select("digest", "r.lo", "r.hi")
-    across = crossing.select("digest", F.col("at").cast("long").alias("lo"), (F.col("at") + 1).cast("long").alias("hi"))
+    across = crossing.select("digest", F.col("at").alias("lo"), (F.col("at") + 1).alias("hi"))
     verdicts = local.unionByName(across).groupBy("digest").agg(F.collect_list(F.struct("lo", "hi")).alias("ranges"))
 
     places = found.select("digest", "key", "begin").distinct()
