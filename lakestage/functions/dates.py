@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted text forms of a dose date: ISO ``YYYY-MM-DD`` and US ``MM/DD/YYYY``, exact digit counts.
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 
 
 def parse_dose_date(text: Column) -> Column:

@@ -27,7 +27,7 @@ def clean_client_id(c: Column) -> Column:
 def clean_ssn(c: Column) -> Column:
     """SSN digits without dashes when they form nine digits other than all zeros; else null."""
     digits = F.regexp_replace(c, "-", "")
-    return F.when(digits.rlike(r"^[0-9]{9}$") & (digits != "000000000"), digits)
+    return F.when(digits.rlike(r"^[0-9]{9}\z") & (digits != "000000000"), digits)
 
 
 def star_links(keyed: DataFrame, key: str = "key", node: str = "client_id") -> DataFrame:

@@ -99,7 +99,8 @@ def csv_round_trip(df: DataFrame, folder: str) -> DataFrame:
 
     def fingerprints(side: DataFrame, sign: int) -> DataFrame:
         clean = _blank_as_null(side)
-        cols = [F.col(c) for c in clean.columns]
+        # Spark's hashes skip nulls; hashing which columns are null tells a value from the same value one column on.
+        cols = [x for c in clean.columns for x in (F.col(c), F.col(c).isNull())]
         return clean.select(
             F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"), F.lit(sign).alias("s")
         )

@@ -20,8 +20,8 @@ from lakestage.functions.names import col
 from lakestage.operators.columns import unpivot_text
 from lakestage.layout import MISSING_TOKENS
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def null_tokens(c: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:

@@ -59,7 +59,7 @@ def client_id_kind(c: Column) -> Column:
         F.when(c.isNull(), "null")
         .when(c == PLACEHOLDER_CLIENT_ID, "placeholder")
         .when(c != F.trim(c), "outer_space")
-        .when(~c.rlike(r"^[0-9]{9}$"), "malformed")
+        .when(~c.rlike(r"^[0-9]{9}\z"), "malformed")
         .otherwise("ok")
     )
 
@@ -72,9 +72,9 @@ def client_id_anomalies(df: DataFrame, column: str = "client_id") -> DataFrame:
 def zip_issue(c: Column) -> Column:
     """``leading_zero``, ``zip_plus4`` or ``malformed`` for ZIP codes that type inference or parsers mangle."""
     return (
-        F.when(c.rlike(r"^0[0-9]{4}$"), "leading_zero")
-        .when(c.rlike(r"^[0-9]{5}-[0-9]{4}$"), "zip_plus4")
-        .when(~c.rlike(r"^[0-9]{5}$"), "malformed")
+        F.when(c.rlike(r"^0[0-9]{4}\z"), "leading_zero")
+        .when(c.rlike(r"^[0-9]{5}-[0-9]{4}\z"), "zip_plus4")
+        .when(~c.rlike(r"^[0-9]{5}\z"), "malformed")
     )
 
 

@@ -25,11 +25,16 @@ _PRIORITY = "_existing"
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``; None if nothing was written there yet. Any other table or error is raised, never overwritten."""
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return df if BUCKET in df.columns else None
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no data file in it
+            return None
+        raise
+    if BUCKET not in df.columns:
+        raise ValueError(f"{path} holds a table that was not written by merges; it is left untouched")
+    return df
 
 
 def merge_latest(
@@ -47,10 +52,10 @@ def merge_latest(
     and kept in the table's ``_buckets`` file, which readers skip.
     """
     work_root(spark)
+    current = read_table(spark, path)
     buckets = _bucket_count(path, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys = [key] if isinstance(key, str) else list(key)
     incoming = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    current = read_table(spark, path)
     if current is not None:
         touched = incoming.select(BUCKET).distinct()
         # At most ``buckets`` rows: a bounded broadcast.

@@ -82,8 +82,7 @@ def stage_dataset(
     """
     df = lake.read_dataset(*source, types=types)
     preview = df.limit(preview_rows).collect() if preview_rows else []
-    for row in preview:
-        LOG.info("preview %s", row)
+    LOG.info("previewed %d rows of columns %s", len(preview), df.columns)  # values may identify people
     seen = Observation("staging_input")
     counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
     staged = stage(counted, recipe)

@@ -27,7 +27,6 @@ def work_root(spark: SparkSession) -> str:
             f"set {CHECKPOINT_CONF} to a folder shared by all executors before running this job"
         )
     root = tempfile.mkdtemp(prefix="lakestage-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 

@@ -7,6 +7,8 @@ them to SQL as catalog tables ``domain.dataset``, and writes loads as appends or
 from __future__ import annotations
 
 import logging
+import posixpath
+from urllib.parse import unquote
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,12 +35,13 @@ class SelfOverwriteError(DatasetWriteError):
 
 
 def _norm(path: str) -> str:
-    path = path.rstrip("/")
+    """A comparable form of a plain path: no trailing or doubled slashes, no ``file:`` prefix."""
     for prefix in ("file://", "file:"):
         if path.startswith(prefix):
             path = path[len(prefix):]
             break
-    return path
+    scheme, sep, rest = path.rpartition("://")
+    return scheme + sep + posixpath.normpath("/" + rest.lstrip("/") if not sep else rest)
 
 
 class Lake:
@@ -187,7 +190,8 @@ class Lake:
     def check_not_self_overwrite(df: DataFrame, target: str) -> None:
         """Raise ``SelfOverwriteError`` if any input file of ``df`` lies under ``target``."""
         base = _norm(target) + "/"
-        clashing = [f for f in df.inputFiles() if (_norm(f) + "/").startswith(base)]
+        # Spark names input files as URLs: spaces, accents and percent signs are encoded.
+        clashing = [f for f in df.inputFiles() if (_norm(unquote(f)) + "/").startswith(base)]
         if clashing:
             raise SelfOverwriteError(
                 f"refusing to replace {target}: the data to write is read from it ({clashing[0]})"

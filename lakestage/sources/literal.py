@@ -42,6 +42,7 @@ def from_columns(spark: SparkSession, mapping: Mapping[str, Sequence]) -> DataFr
     Integers mixed with floats widen to double; NaN becomes null (Spark would otherwise count it as a
     value); other values are kept. All columns must have the same length.
     """
+    mapping = {n: v.tolist() if hasattr(v, "tolist") else [x.item() if hasattr(x, "item") else x for x in v] for n, v in mapping.items()}
     names = list(mapping)
     lengths = {len(mapping[n]) for n in names}
     if len(lengths) > 1:

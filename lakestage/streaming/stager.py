@@ -3,9 +3,9 @@
 Spark's file stream source discovers new files and records every file it has handed out in the query
 checkpoint, so no file is taken twice. Each micro-batch reads its files with the drifting-header reader
 (one CSV scan per distinct header), stages the records and writes them to an in-flight folder outside
-the dataset. Only a finished write is renamed into the dataset as ``batch-<id>``; a batch that stops
+the dataset. Only a finished write is renamed into the dataset as ``batch-<stream>-<id>``; a batch that stops
 halfway leaves nothing in the dataset, and Spark re-runs it with the same id and the same files after a
-restart. If ``batch-<id>`` already exists, that batch finished before the stop and is not written
+restart. If that folder already exists, that batch finished before the stop and is not written
 again. A file's records therefore land in the dataset together, once.
 
 Run it continuously, or with ``available_now=True`` as a batch job that stages only files not staged by
@@ -14,6 +14,7 @@ earlier runs.
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 
@@ -68,8 +69,16 @@ class LandingStager:
         parent, name = self.target.rsplit("/", 1)
         self.inflight = f"{parent}/_inflight-{name}"
 
+    def _batch_name(self, batch_id: int) -> str:
+        """Folder of one batch. It holds the stream's own id, which Spark keeps in the checkpoint, so streams can share a target."""
+        filesys, inner = filesystem(f"{self.checkpoint}/metadata")
+        with filesys.open_input_stream(inner) as f:
+            stream = json.loads(f.read())["id"]
+        return f"batch-{stream}-{batch_id:08d}"
+
     def _stage_batch(self, batch: DataFrame, batch_id: int) -> None:
-        filesys, final_inner = filesystem(f"{self.target}/batch-{batch_id:08d}")
+        name = self._batch_name(batch_id)
+        filesys, final_inner = filesystem(f"{self.target}/{name}")
         if filesys.get_file_info(final_inner).type != pafs.FileType.NotFound:
             LOG.info("batch %d was already staged before a restart", batch_id)
             return
@@ -80,9 +89,9 @@ class LandingStager:
         files = self.spark.createDataFrame(files.collect(), "path string, length long")
         records = read_files_merged(self.spark, files, self.landing_folder, required=KNOWN_COLUMNS)
         staged = stage(records, self.recipe)
-        tmp = f"{self.inflight}/batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+        tmp = f"{self.inflight}/{name}-{uuid.uuid4().hex[:8]}"
         staged.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(tmp)
-        self._promote(tmp, f"{self.target}/batch-{batch_id:08d}")
+        self._promote(tmp, f"{self.target}/{name}")
 
     def _promote(self, written: str, final: str) -> None:
         """Move a fully written batch into the dataset in one rename."""

@@ -170,3 +170,46 @@ def test_written_files_are_cut_at_the_record_bound(spark, scratch):
     files = list_files(spark, lake.path("d", "cut")).where(~is_hidden_name(F.col("path"))).count()
     assert files == 3
     assert lake.read_dataset("d", "cut").count() == 5
+
+
+@pytest.mark.parametrize("folder", ["my lake", "données", "50%20off"])
+def test_reload_from_itself_is_refused_under_any_root(spark, scratch, folder):
+    lake = Lake(spark, f"{scratch}/{folder}")
+    lake.write_dataset(spark.createDataFrame([("a", "b")], "x string, y string"), "d", "s")
+    with pytest.raises(SelfOverwriteError):
+        lake.write_dataset(lake.read_dataset("d", "s"), "d", "s", full_reload=True)
+    assert lake.read_dataset("d", "s").count() == 1
+
+
+def test_merge_refuses_a_table_it_did_not_write(spark, scratch):
+    from lakestage.plans.merge import merge_latest
+
+    rows = spark.createDataFrame([("k", 2)], "id string, version int")
+    rows.write.parquet(scratch)
+    with pytest.raises(ValueError):
+        merge_latest(spark, scratch, rows, "id", "version")
+    assert spark.read.parquet(scratch).count() == 1
+
+
+def test_round_trip_notices_a_shifted_value(spark, scratch, monkeypatch):
+    from lakestage.jobs import loads
+
+    df = spark.createDataFrame([(None, "a")], "x string, y string")
+    # Reading back with the columns swapped stands for a value that slips into its neighbour.
+    monkeypatch.setattr(loads, "_blank_as_null", lambda d: d if d is df else d.select(d.y.alias("x"), d.x.alias("y")))
+    assert loads.csv_round_trip(df, scratch).first()["rows_changed"] == 1
+
+
+def test_numpy_columns_keep_their_types(spark):
+    import numpy as np
+
+    from lakestage.sources.literal import from_columns
+
+    df = from_columns(spark, {"i": np.array([1, 2]), "f": np.array([0.5, np.nan]), "g": [np.int64(3), np.int64(4)]})
+    assert [t for _, t in df.dtypes] == ["bigint", "double", "bigint"]
+
+
+def test_codes_with_a_line_break_are_not_clean(spark):
+    from lakestage.operators.infer import INTEGER_TEXT
+
+    assert spark.createDataFrame([("12\n",)], "c string").where(f"c rlike r'{INTEGER_TEXT}'").count() == 0

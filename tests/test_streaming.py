@@ -119,3 +119,12 @@ def test_run_killed_before_promotion_is_redone_once(spark, scratch):
     assert Counter(r["immunization_id"] for r in read_staged(spark, target).collect()) == Counter({"1": 1, "2": 1})
     LandingStager(spark, landing, target, ckpt).run_available()
     assert Counter(r["immunization_id"] for r in read_staged(spark, target).collect()) == expected_ids()
+
+
+def test_two_stagers_share_a_target_without_loss(spark, scratch):
+    target = f"{scratch}/silver/imm"
+    for name in ("load=1/a.csv", "load=3/nested/c.csv"):
+        landing = f"{scratch}/{name[:6]}"
+        deliver(landing, [name])
+        LandingStager(spark, landing, target, f"{scratch}/ckpt-{name[:6]}").run_available()
+    assert Counter(r["immunization_id"] for r in read_staged(spark, target).collect()) == Counter({"1": 1, "2": 1, "5": 2})
