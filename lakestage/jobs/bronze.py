@@ -176,11 +176,6 @@ def client_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.ssn_clusters(immunization(spark, tables_dir))
 
 
-def near_duplicate_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Client ids that probably denote the same person, from names with address or birth details."""
-    return identity.near_duplicate_clients(immunization(spark, tables_dir))
-
-
 # Reference SQL (DuckDB dialect; ``||`` propagates nulls like Spark's ``concat``) stating what each job
 # returns, over the input tables registered as views under their names. Tests compare jobs with it.
 _FULL_NAME_SQL = "client_first_name || ' ' || client_last_name"

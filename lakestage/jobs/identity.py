@@ -1,21 +1,25 @@
 """Client identity resolution: clusters of client ids that denote one person.
 
-Links are never enumerated pairwise. All clients that share a key (an SSN, or a normalised name with
-an address or birth detail) are linked to the smallest client id holding that key, a star per key, and
-connected components over the stars give the clusters. A key held by very many clients (a shared
-placeholder SSN, say) costs one row per client, not one per pair.
+All clients that share an SSN are linked to the smallest client id holding it, a star per number, and connected
+components over the stars give the clusters. A number held by very many clients (a shared placeholder, say)
+costs one row per client, not one per pair. Registrations with slips in their details are compared within small
+blocks, and linked ones are merged into one record per person.
 """
 
 from __future__ import annotations
 
+import unicodedata
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakestage.jobs import table
 from lakestage.layout import PLACEHOLDER_CLIENT_ID
 from lakestage.operators.graph import connected_components
+from lakestage.session import work_root
 
 
 def clean_client_id(c: Column) -> Column:
@@ -50,70 +54,147 @@ def ssn_clusters(records: DataFrame) -> DataFrame:
     return cc.select(F.col("node").alias("client_id"), F.col("component").alias("cluster_id"))
 
 
-def _norm(c: Column) -> Column:
-    return F.lower(F.trim(c))
-
-
-MATCH_KEYS = {
-    # Same sounding last name and same first name at the same five-digit ZIP.
-    "name_zip": lambda: F.concat_ws(
-        "|", F.soundex(_norm(F.col("client_last_name"))), _norm(F.col("client_first_name")),
-        F.substring(F.regexp_replace("zip_code", "[^0-9]", ""), 1, 5),
-    ),
-    # Same first and last name at the same street address.
-    "name_street": lambda: F.concat_ws(
-        "|", _norm(F.col("client_first_name")), _norm(F.col("client_last_name")),
-        _norm(F.col("street_number")), _norm(F.col("street_name")),
-    ),
-    # Same first and last name with the same age and mother's maiden name.
-    "name_birth": lambda: F.concat_ws(
-        "|", _norm(F.col("client_first_name")), _norm(F.col("client_last_name")),
-        _norm(F.col("client_age")), _norm(F.col("mother_maiden_name")),
-    ),
-}
-
-_KEY_PARTS = {
-    "name_zip": ["client_last_name", "client_first_name", "zip_code"],
-    "name_street": ["client_first_name", "client_last_name", "street_number", "street_name"],
-    "name_birth": ["client_first_name", "client_last_name", "client_age", "mother_maiden_name"],
-}
-
-
-def near_duplicate_clients(records: DataFrame) -> DataFrame:
-    """Client ids that probably denote the same person as another id.
-
-    One row per client in a cluster of two or more: ``client_id``, ``cluster_id`` (the smallest id in
-    the cluster) and ``matched_on`` (the kinds of key it shares with another client). A key counts only
-    when all its parts are present; the catch-all placeholder id is excluded.
+# Accented Latin letters and the plain letters they are built on.
+_ACCENTED = [chr(c) for c in range(0xC0, 0x180) if len(unicodedata.normalize("NFD", chr(c))) > 1]
+_PLAIN = [unicodedata.normalize("NFD", c)[0] for c in _ACCENTED]
+
+UNKNOWN_BIRTH_DATE = "1900-01-01"
+SHARED_PHONE_CLIENTS = 50  # a number on more registrations than this is a front desk's, not a person's
+
+# Two registrations of one person agree in one of these combinations, unless slips hit nearly all of their details.
+BLOCKS = (
+    ("birth", "last"),
+    ("birth", "first"),
+    ("birth", "street"),
+    ("birth", "phone"),
+    ("birth", "initials"),
+    ("first", "last", "street"),
+    ("first", "last", "phone"),
+    ("last", "street", "birth_year"),
+    ("last", "phone", "birth_year"),
+    ("first", "street", "birth_year"),
+    ("first", "phone", "birth_year"),
+)
+
+
+def _filled(c: Column) -> Column:
+    return F.when(F.trim(c) != "", c)
+
+
+def _plain(name: str) -> Column:
+    """The text in lower case without accents and outer spaces; null if nothing is left."""
+    return _filled(F.lower(F.trim(F.translate(name, "".join(_ACCENTED), "".join(_PLAIN)))))
+
+
+def comparable(registry: DataFrame) -> DataFrame:
+    """Registrations reduced to what identifies a person, with missing-value stand-ins and shared phones as null."""
+    digits = F.regexp_replace("phone", "[^0-9]", "")
+    rows = registry.select(
+        "client_id",
+        _plain("first_name").alias("first"),
+        _plain("last_name").alias("last"),
+        F.when(F.col("birth_date") != F.lit(UNKNOWN_BIRTH_DATE).cast("date"), F.col("birth_date")).cast("string").alias("birth"),
+        F.concat_ws("|", _plain("street_address"), F.substring("zip_code", 1, 3)).alias("street"),
+        F.when(F.length(digits) >= 7, F.substring(digits, -10, 10)).alias("phone"),
+    ).withColumn("street", F.when(F.col("street").contains("|"), F.col("street")))
+    shared = rows.groupBy("phone").agg(F.count("*").alias("n")).where((F.col("n") > SHARED_PHONE_CLIENTS) & F.col("phone").isNotNull())
+    desk = shared.select(F.col("phone").alias("_desk"))
+    return rows.join(desk, F.col("phone") == F.col("_desk"), "left").select(
+        "client_id", "first", "last", "birth", F.substring("birth", 1, 4).alias("birth_year"), "street",
+        F.concat(F.substring("first", 1, 1), F.substring("last", 1, 1)).alias("initials"),
+        F.when(F.col("_desk").isNull(), F.col("phone")).alias("phone"),
+    )
+
+
+def _one_slip(a: Column, b: Column) -> Column:
+    """Whether the texts are equal or differ by one letter lost, added or replaced, or by two letters swapped."""
+    letters = lambda t: F.array_sort(F.split(t, ""))
+    edits = F.levenshtein(a, b)
+    return (edits <= 1) | ((edits == 2) & (F.length(a) == F.length(b)) & (letters(a) == letters(b)))
+
+
+def same_person(a: Callable[[str], Column], b: Callable[[str], Column]) -> Column:
+    """Whether two registrations probably denote one person; null details never agree.
+
+    Both names may hold one slip each. Beside them the birth date must agree, or differ by one slip or be unknown on one side
+    while address or phone agree. Relatives and twins differ in their first names, so they don't match.
+    """
+    equal = lambda c: F.coalesce(a(c) == b(c), F.lit(False))
+    close = lambda c: F.coalesce(_one_slip(a(c), b(c)), F.lit(False))
+    contact = equal("street") | equal("phone")
+    no_last = a("last").isNull() | b("last").isNull()
+    no_birth = a("birth").isNull() | b("birth").isNull()
+    names = close("first") & close("last")
+    one_exact = equal("first") | equal("last")
+    return (
+        (names & equal("birth"))
+        | (names & one_exact & contact & close("birth"))
+        | (equal("first") & close("last") & contact & no_birth)
+        | (equal("first") & no_last & contact & equal("birth"))
+    )
+
+
+def near_duplicates(registry: DataFrame) -> DataFrame:
+    """Links ``client_id`` and ``other_id`` (the smaller) between registrations that probably denote one person.
+
+    Registrations with equal details are one profile, linked to its smallest id; only distinct profiles
+    are compared, within blocks of shared details. So many copies of one person cost one link each.
     """
-    client = clean_client_id(F.col("client_id"))
-    keyed = records.select(
-        client.alias("client_id"),
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(kind).alias("kind"),
-                        F.when(
-                            reduce(and_, [F.col(p).isNotNull() for p in _KEY_PARTS[kind]]),
-                            F.concat_ws("#", F.lit(kind), build()),
-                        ).alias("key"),
-                    )
-                    for kind, build in MATCH_KEYS.items()
-                ]
-            )
-        ).alias("k"),
-    ).select("client_id", "k.kind", "k.key").where(F.col("client_id").isNotNull() & F.col("key").isNotNull())
-    keyed = keyed.checkpoint()
-    links = star_links(keyed)
-    nodes = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
-    cc = connected_components(nodes, links).select(
-        F.col("node").alias("client_id"), F.col("component").alias("cluster_id")
+    work_root(registry.sparkSession)
+    details = ["first", "last", "birth", "birth_year", "initials", "street", "phone"]
+    people = comparable(registry).checkpoint()
+    # A row alone with its details stays alone: without a name and a birth date or contact, equal details prove nothing.
+    telling = F.col("first").isNotNull() & (
+        (F.col("last").isNotNull() & F.coalesce("birth", "street", "phone").isNotNull())
+        | (F.col("birth").isNotNull() & F.coalesce("street", "phone").isNotNull())
     )
-    shared = keyed.groupBy("key").agg(F.count_distinct("client_id").alias("n")).where("n > 1")
-    kinds = (
-        keyed.join(shared.select("key"), "key", "left_semi")
-        .groupBy("client_id")
-        .agg(F.array_sort(F.collect_set("kind")).alias("matched_on"))
+    telling_people = people.where(telling)
+    profiles = telling_people.groupBy(*details).agg(F.min("client_id").alias("id")).checkpoint()
+    same = reduce(and_, [F.col(f"m.{d}").eqNullSafe(F.col(f"p.{d}")) for d in details])
+    copies = (
+        telling_people.alias("m").join(profiles.alias("p"), same).where("m.client_id > p.id").select("m.client_id", F.col("p.id").alias("other_id"))
     )
-    return cc.join(kinds, "client_id", "left").select("client_id", "cluster_id", "matched_on")
+    # concat gives null, and so no block, when one of the details is missing.
+    keys = F.array(*[F.concat(F.lit(f"{n}:"), *[x for d in b for x in (F.col(d), F.lit("|"))]) for n, b in enumerate(BLOCKS)])
+    blocked = profiles.select("*", F.explode(F.array_compact(keys)).alias("key"))
+    a, b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
+    close = (
+        blocked.alias("a").join(blocked.alias("b"), (a("key") == b("key")) & (a("id") > b("id")))
+        .where(same_person(a, b)).select(a("id").alias("client_id"), b("id").alias("other_id")).distinct()
+    )
+    return copies.union(close)
+
+
+def near_duplicate_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of registered client ids that probably denote one person."""
+    return near_duplicates(table(spark, tables_dir, "client_registry"))
+
+
+def client_master(registry: DataFrame) -> DataFrame:
+    """One row per person: ``person_id``, all ``client_ids`` and the latest filled details.
+
+    Persons are chains of near-duplicate registrations. Every detail comes from the latest registration that
+    fills it (the larger id, if two are equally late); the address is taken whole from one registration.
+    """
+    links = near_duplicates(registry).checkpoint()
+    linked = links.select(F.col("client_id").alias("node")).union(links.select("other_id")).distinct()
+    people = connected_components(linked, links, src="client_id", dst="other_id")
+    rows = registry.join(people, F.col("client_id") == F.col("node"), "left")
+    age = F.struct("registered_at", "client_id")
+    latest = lambda value, filled: F.max_by(value, F.when(filled, age))
+    text = lambda c: latest(c, _filled(F.col(c)).isNotNull()).alias(c)
+    address = ["street_address", "city", "state", "zip_code"]
+    merged = rows.groupBy(F.coalesce("component", "client_id").alias("person_id")).agg(
+        F.array_sort(F.collect_set("client_id")).alias("client_ids"),
+        text("first_name"),
+        text("last_name"),
+        latest("birth_date", F.col("birth_date") != F.lit(UNKNOWN_BIRTH_DATE).cast("date")).alias("birth_date"),
+        text("phone"),
+        latest(F.struct(*address), _filled(F.col("street_address")).isNotNull()).alias("address"),
+    )
+    return merged.select("person_id", "client_ids", "first_name", "last_name", "birth_date", "phone", *[f"address.{c}" for c in address])
+
+
+def merge_client_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The client master of all registrations."""
+    return client_master(table(spark, tables_dir, "client_registry"))

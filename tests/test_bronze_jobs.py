@@ -7,7 +7,6 @@ import duckdb
 import pytest
 
 from lakestage.jobs import bronze as B
-from lakestage.jobs import identity
 
 from helpers import bag
 
@@ -125,23 +124,6 @@ def test_connected_components_follow_long_chains(spark):
     assert {r["node"]: r["component"] for r in got.collect()} == _components(chain + tri, nodes)
 
 
-def test_near_duplicate_clients_link_shared_name_and_street(spark):
-    cols = ["client_id", "client_first_name", "client_last_name", "zip_code", "street_number", "street_name",
-            "client_age", "mother_maiden_name"]
-    # Made-up records: 101 and 102 are one person under two ids; 103 shares only the last name.
-    rows = [
-        ("100000101", "Ana", "Reyes", "02134", "12", "Elm", "40", "Cruz"),
-        ("100000102", " ana", "REYES", "02134-1111", "12", "elm", None, None),
-        ("100000103", "Bo", "Reyes", "99999", "7", "Oak", "22", "Lee"),
-        ("000000000", "Ana", "Reyes", "02134", "12", "Elm", "40", "Cruz"),
-    ]
-    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
-    got = {r["client_id"]: r for r in identity.near_duplicate_clients(df).collect()}
-    assert set(got) == {"100000101", "100000102"}
-    assert got["100000102"]["cluster_id"] == "100000101"
-    assert "name_zip" in got["100000102"]["matched_on"]
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_dedupe_exact_rows(spark, data_dir, scale):
     got = B.dedupe_exact_rows(spark, f"{data_dir}/{scale}").collect()

@@ -4,6 +4,7 @@ import pytest
 
 from lakestage.jobs import bronze as B
 from lakestage.jobs import people as P
+from lakestage.jobs import records as R
 
 from helpers import bag, duck
 
@@ -23,6 +24,8 @@ CASES = [
     (B.client_id_anomalies, B.CLIENT_ID_ANOMALIES_SQL),
     (B.late_arriving_records, B.LATE_ARRIVING_RECORDS_SQL),
     (B.dedupe_exact_rows, B.DEDUPE_EXACT_ROWS_SQL),
+    (R.client_dose_history, R.CLIENT_DOSE_HISTORY_SQL),
+    (R.vaccination_coverage, R.VACCINATION_COVERAGE_SQL),
     (P.people, P.PEOPLE_SQL),
     (P.people_full_name, P.PEOPLE_FULL_NAME_SQL),
     (P.salary_as_text, P.SALARY_AS_TEXT_SQL),
@@ -32,7 +35,7 @@ CASES = [
     (B.bronze_profile, B.BRONZE_PROFILE_SQL),
     (B.preview_first_records, B.PREVIEW_FIRST_RECORDS_SQL),
 ]
-TABLES = ["immunization", "people", "exam_results", "landing_files", "load_log"]
+TABLES = ["immunization", "people", "exam_results", "landing_files", "load_log", "client_registry"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
