@@ -24,12 +24,12 @@ from lakestage.sources.lake import Lake
 from lakestage.sources.landing import (
     SCAN_ORDER,
     SOURCE_FILE,
-    canonical_order,
     group_by_header,
     dataset_folder,
     file_headers,
     find_data_files,
     ignored_files,
+    merged_columns,
     ragged_records,
     read_files_merged,
 )
@@ -74,8 +74,7 @@ class LandingZone:
 
     def layout(self, required: list[str] | None = None) -> list[str]:
         """Merged column order over every data file of the dataset."""
-        groups = group_by_header(self.headers())
-        return canonical_order([(p, list(g.names)) for g in groups for p in g.paths[:1]], required or [])
+        return merged_columns(group_by_header(self.headers()), required or [])
 
     def records(
         self,

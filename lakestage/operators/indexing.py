@@ -80,21 +80,21 @@ def with_file_row_index(
 ) -> DataFrame:
     """Number rows 0..n-1 by file (byte order of the path), then by position within the file.
 
-    For rows read whole-file-per-task, where ``position_col`` (a ``monotonically_increasing_id`` taken
-    at the scan) is consecutive within each file. Only a per-file table is ordered: its prefix sums
-    give each file's first index, and a row's index is that offset plus its distance from the file's
-    first position. The per-file table is broadcast when it has at most ``broadcast_limit`` files;
+    ``position_col`` increases within each file but may differ between two reads of the same files, as a
+    ``monotonically_increasing_id`` taken at the scan does when files are packed into other tasks. So the first read only
+    gives each file's row count, whose prefix sums are the files' first indexes, and the second numbers the rows
+    inside each file. The per-file table is broadcast when it has at most ``broadcast_limit`` files;
     otherwise it is joined by file.
     """
     per_file = (
-        df.groupBy(file_col)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(position_col).alias("_first"))
-        .withColumn("_path_key", F.col(file_col).cast("binary"))
+        df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n")).withColumn("_path_key", F.col(file_col).cast("binary"))
     )
     offsets = prefix_sum(per_file, ["_path_key"], "_n", "_file_offset").drop("_n", "_path_key")
     side = F.broadcast(offsets) if offsets.count() <= broadcast_limit else offsets
+    within = F.row_number().over(Window.partitionBy(file_col).orderBy(position_col))
     return (
-        df.join(side, file_col)
-        .withColumn(name, (F.col("_file_offset") + F.col(position_col) - F.col("_first")).cast("long"))
-        .drop("_file_offset", "_first")
+        df.withColumn("_within", within)
+        .join(side, file_col)
+        .withColumn(name, (F.col("_file_offset") + F.col("_within") - 1).cast("long"))
+        .drop("_file_offset", "_within")
     )

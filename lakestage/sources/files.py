@@ -25,13 +25,19 @@ LISTING_SCHEMA = T.StructType(
 )
 
 
+def arrow_uri(uri: str) -> str:
+    """The URI with the scheme that Arrow knows: Spark writes ``s3a`` or ``s3n`` where Arrow says ``s3``."""
+    scheme, colon, rest = uri.partition(":")
+    return ("s3" if scheme in ("s3a", "s3n") else scheme) + colon + rest
+
+
 def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
     """Resolve a path or URI to a filesystem and a path inside it."""
     parsed = urlparse(uri)
     if parsed.scheme in ("", "file"):
         local = parsed.path if parsed.scheme else uri
         return pafs.LocalFileSystem(), local.rstrip("/") or "/"
-    filesys, inner = pafs.FileSystem.from_uri(uri)
+    filesys, inner = pafs.FileSystem.from_uri(arrow_uri(uri))
     return filesys, inner.rstrip("/")
 
 
@@ -127,9 +133,10 @@ def read_first_line(filesys: pafs.FileSystem, inner_path: str, chunk: int = 6553
 
 
 def inner_path_of(spark_file_path: str) -> str:
+    """The path inside its filesystem; local names may hold any character, also ``?``, ``#`` and ``%``."""
+    if spark_file_path.startswith(("/", "file:")):
+        return "/" + spark_file_path.removeprefix("file:").lstrip("/")
     parsed = urlparse(spark_file_path)
-    if parsed.scheme in ("", "file"):
-        return parsed.path
     return parsed.netloc + parsed.path if parsed.scheme not in ("hdfs",) else parsed.path
 
 

@@ -6,11 +6,10 @@ files order their columns differently. This reader instead:
 1. lists the dataset folder (every file, at any depth) and keeps the data files: non-empty files whose
    name does not start with ``_`` or ``.``;
 2. reads only the first line of each data file, in parallel, to learn its header;
-3. runs one Spark CSV scan per distinct header, with that header's names as the schema, and stacks the
-   scans by column name.
+3. runs one Spark CSV scan with numbered columns over all files, and picks each record's values by the
+   positions that its file's header gives to the names.
 
-The number of scans grows with the number of distinct headers, not with the number of files, and every
-scan is a plain JVM-side CSV read. Files are parsed with quoted line breaks kept (``multiLine``), so
+The plan stays the same however many headers there are, and the scan is a plain JVM-side CSV read. Files are parsed with quoted line breaks kept (``multiLine``), so
 each file is read whole by one task.
 """
 
@@ -21,12 +20,12 @@ import io
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakestage.layout import KNOWN_COLUMNS
-from lakestage.session import CSV_READ_OPTIONS
+from lakestage.session import CSV_READ_OPTIONS, work_root
 from lakestage.sources.files import (
     filesystem,
     inner_path_of,
@@ -115,19 +114,22 @@ def canonical_order(headers: list[tuple[str, list[str]]], required: list[str] =
 
 @dataclass
 class HeaderGroup:
+    """Distinct header names in lower case and the first file, by path, that has them."""
+
     names: tuple[str, ...]
-    paths: list[str]
+    first_path: str
 
 
 def group_by_header(headers: DataFrame) -> list[HeaderGroup]:
-    """Collect the distinct headers with their files (file metadata only, never table data)."""
-    rows = (
-        headers.select(F.transform("header_names", lambda c: F.lower(c)).alias("names"), "path")
-        .groupBy("names")
-        .agg(F.sort_array(F.collect_list("path")).alias("paths"))
-        .collect()
-    )
-    return [HeaderGroup(tuple(r["names"]), list(r["paths"])) for r in rows]
+    """Collect the distinct headers (never file lists or table data)."""
+    names = F.transform("header_names", lambda c: F.lower(c)).alias("names")
+    rows = headers.select(names, "path").groupBy("names").agg(F.min("path").alias("first")).collect()
+    return [HeaderGroup(tuple(r["names"]), r["first"]) for r in rows]
+
+
+def merged_columns(groups: list[HeaderGroup], required: list[str] = ()) -> list[str]:
+    """The merged column order of files with these headers."""
+    return canonical_order([(g.first_path, _dedupe_names(g.names)) for g in groups], required)
 
 
 def _dedupe_names(names: tuple[str, ...]) -> list[str]:
@@ -145,22 +147,9 @@ def _dedupe_names(names: tuple[str, ...]) -> list[str]:
     return out
 
 
-def read_header_group(
-    spark: SparkSession, group: HeaderGroup, *, with_source: bool = False, multiline: bool = True
-) -> DataFrame:
-    """One CSV scan of files that share a header, all columns as text."""
-    names = _dedupe_names(group.names)
-    schema = ", ".join(f"{_quote(n)} STRING" for n in names)
-    # Landing files mark a missing value with an empty field, quoted or not.
-    options = dict(CSV_READ_OPTIONS, enforceSchema="true", multiLine=str(multiline).lower(), nullValue="")
-    df = spark.read.schema(schema).options(**options).csv(group.paths)
-    if with_source:
-        df = df.select(
-            "*",
-            F.col("_metadata.file_path").alias(SOURCE_FILE),
-            F.monotonically_increasing_id().alias(SCAN_ORDER),
-        )
-    return df
+def plain_path(c: Column) -> Column:
+    """A scanned file's path as the file listing spells it: Spark percent-encodes it in ``_metadata``."""
+    return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
 
 
 def read_files_merged(
@@ -172,36 +161,49 @@ def read_files_merged(
     columns: list[str] | None = None,
     required: list[str] | None = None,
     headers: DataFrame | None = None,
+    broadcast_limit: int = 20_000,
 ) -> DataFrame:
     """Read the given data files, each by its own header, stacked by lower-case column name.
 
     A column a file lacks is null for its records; ``required`` names columns that exist (as nulls)
     even when no file has them, placed in their known order. With ``with_source`` the result also carries the
     file path (``_source_file``) and an id that increases with the record's position in its file
-    (``_scan_order``). ``headers`` may pass the files' headers when they are already known.
+    (``_scan_order``). ``headers`` may pass the files' headers when they are already known and ``files`` are all the data
+    files under ``root``: then the folder is scanned as a whole. Otherwise only the given files are. The files'
+    column positions are broadcast for at most ``broadcast_limit`` files and joined by path beyond.
     """
-    headers = file_headers(files, root) if headers is None else headers
+    whole = headers is not None
+    if not whole:
+        work_root(spark)
+        headers = file_headers(files, root).checkpoint()
     groups = group_by_header(headers)
-    order = columns or canonical_order(
-        [(p, _dedupe_names(g.names)) for g in groups for p in g.paths[:1]], required=required or []
-    )
+    order = columns or merged_columns(groups, required or [])
     if not groups:
         fields = [T.StructField(c, T.StringType()) for c in order]
         if with_source:
             fields += [T.StructField(SOURCE_FILE, T.StringType()), T.StructField(SCAN_ORDER, T.LongType())]
         return spark.createDataFrame([], T.StructType(fields))
-    extra = [SOURCE_FILE, SCAN_ORDER] if with_source else []
-    parts = []
+    width = max(1, *(len(g.names) for g in groups))
+    places = []
     for g in groups:
-        df = read_header_group(spark, g, with_source=with_source)
-        present = set(_dedupe_names(g.names))
-        # One projection string per column, sent in one call: the stacked scans line up by name.
-        exprs = [_quote(c) if c in present else f"CAST(NULL AS STRING) AS {_quote(c)}" for c in order]
-        parts.append(df.selectExpr(*exprs, *[_quote(c) for c in extra]))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.union(p)
-    return merged
+        at = {n: i + 1 for i, n in enumerate(_dedupe_names(g.names))}
+        places.append((list(g.names), [at.get(c) for c in order]))
+    known = spark.createDataFrame(places, "names array<string>, _places array<int>")
+    lower = F.transform("header_names", lambda c: F.lower(c))
+    by_file = headers.select("path", lower.alias("names")).join(F.broadcast(known), "names").select("path", "_places")
+    if headers.count() <= broadcast_limit:
+        by_file = F.broadcast(by_file)
+    # Landing files mark a missing value with an empty field, quoted or not.
+    options = dict(CSV_READ_OPTIONS, enforceSchema="true", nullValue="", recursiveFileLookup="true")
+    where = root if whole else [r["path"] for r in headers.select("path").collect()]
+    scan = spark.read.schema(", ".join(f"_p{i} STRING" for i in range(width))).options(**options).csv(where)
+    rows = scan.select(
+        F.array(*[f"_p{i}" for i in range(width)]).alias("_values"),
+        plain_path(F.col("_metadata.file_path")).alias(SOURCE_FILE),
+        F.monotonically_increasing_id().alias(SCAN_ORDER),
+    ).join(by_file, F.col(SOURCE_FILE) == F.col("path"))
+    extra = [SOURCE_FILE, SCAN_ORDER] if with_source else []
+    return rows.selectExpr(*[f"get(_values, _places[{i}] - 1) AS {_quote(c)}" for i, c in enumerate(order)], *extra)
 
 
 def _quote(name: str) -> str:
@@ -243,6 +245,7 @@ def ragged_records(files: DataFrame, root: str) -> DataFrame:
         for batch in batches:
             out = []
             for p in batch["path"]:
+                csv.field_size_limit(2**31 - 1)
                 text = read_whole(filesys, inner_path_of(p)).decode("utf-8", errors="replace")
                 text = text.removeprefix("﻿")
                 records = csv.reader(io.StringIO(text, newline=""))

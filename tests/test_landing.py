@@ -1,6 +1,7 @@
 """Landing-zone jobs against a plain-Python reading of the same files."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -273,3 +274,39 @@ def test_staging_a_subset_keeps_the_dataset_columns(spark, scratch):
     out = L.stage_landing_dataset(zone, Lake(spark, f"{scratch}/silver"), files=only_a)
     assert out.columns == ["immunization_id", "client_id", "facility_code", "client_full_name", "Address"]
     assert [tuple(r) for r in out.collect()] == [("1", "100000001", None, None, None)]
+
+
+def test_many_headers_and_odd_paths_in_one_scan(spark, scratch):
+    # Made-up files: 30 headers, folders with characters that URLs encode, a blank and a repeated column name.
+    folder = Path(scratch) / "bronzehealth" / "immunization"
+    for i in range(30):
+        day = folder / f"load é {i}%20+#"
+        day.mkdir(parents=True)
+        names = ["city", f"extra_{i}", "status"] if i % 2 else ["status", f"extra_{i}", "city"]
+        values = ["Elmton", str(i), "done"] if i % 2 else ["done", str(i), "Elmton"]
+        (day / "part 0.csv").write_text(",".join(names) + "\n" + (",".join(values) + "\n") * 2)
+    (folder / "last.csv").write_text("city,,city\nElmton,x,y\n")
+    zone = L.LandingZone(spark, scratch)
+    rows = zone.records()
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("csv") == 1
+    got = rows.collect()
+    assert len(got) == 61 and {r["city"] for r in got} == {"Elmton"}
+    assert sorted(r["extra_7"] for r in got if r["extra_7"]) == ["7", "7"]
+    assert [(r["_c1"], r["city_1"]) for r in got if r["_c1"]] == [("x", "y")]
+    assert sorted(r["records"] for r in L.rows_per_landing_file(zone).collect()) == [1] + [2] * 30
+
+
+def test_row_index_survives_other_file_packing(spark, scratch):
+    folder = Path(scratch) / "bronzehealth" / "immunization"
+    folder.mkdir(parents=True)
+    for i in range(40):
+        (folder / f"part-{i:02d}.csv").write_text("status\n" + "".join(f"{i * 5 + k}\n" for k in range(5)))
+    indexed = L.landing_row_index(L.LandingZone(spark, scratch))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+        got = indexed.select("status", "row_index").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r["row_index"], int(r["status"])) for r in got) == [(n, n) for n in range(200)]
