@@ -229,8 +229,12 @@ def made_page(texts: list[str], rng: np.random.Generator) -> str:
 
 def sample_blocks(pages: DataFrame, most: int) -> list[str]:
     """Block texts of at most ``most`` pages, chosen by a hash, at most 20,000 characters of each."""
-    rows = pages.where(F.length("html") > 0).orderBy(F.xxhash64("page_id", "url")).limit(most)
-    return [t for r in rows.select(F.substring("html", 1, 20_000).alias("h")).collect() for _, t, _ in page_blocks(r["h"])]
+    key = F.xxhash64("page_id", "url").alias("key")
+    rows = pages.where(F.length("html") > 0).select(key, F.substring("html", 1, 20_000).alias("h"))
+    # The last key is found first, so tasks send the driver the chosen pages alone instead of a full sample each.
+    last = rows.select("key").orderBy("key").limit(most).agg(F.max("key")).first()[0]
+    chosen = rows.where(F.col("key") <= F.lit(last)).orderBy("key").limit(most).collect()
+    return [t for r in chosen for _, t, _ in page_blocks(r["h"])]
 
 
 def train(texts: list[str], *, pages: int = 640, epochs: int = 6, seed: int = 3) -> Labeller:
