@@ -122,6 +122,7 @@ def one_per_group(docs: DataFrame, words_per_shingle: int, distance: int) -> Dat
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     rows = docs.select(row, F.col("doc_id").alias("doc_id"), simhash("text", words_per_shingle).alias("fp"))
-    found = groups(stored(rows.select("doc_id", "fp"), "document-fingerprints"), distance)
+    rows = stored(rows, "fingerprinted-documents")
+    found = groups(rows.select("doc_id", "fp"), distance)
     kept = rows.join(found, "fp").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     return kept.dropDuplicates(["group"]).select("row.*")
