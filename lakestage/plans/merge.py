@@ -68,7 +68,7 @@ def merge_latest(
     written = Observation("merged_rows")
     (
         merged.observe(written, F.count(F.lit(1)).alias("n"))
-        .repartition(BUCKET)
+        .hint("rebalance", BUCKET)  # small buckets share a task, large ones are split over several
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)

@@ -168,9 +168,9 @@ def read_files_merged(
     A column a file lacks is null for its records; ``required`` names columns that exist (as nulls)
     even when no file has them, placed in their known order. With ``with_source`` the result also carries the
     file path (``_source_file``) and an id that increases with the record's position in its file
-    (``_scan_order``). ``headers`` may pass the files' headers when they are already known and ``files`` are all the data
-    files under ``root``: then the folder is scanned as a whole. Otherwise only the given files are. The files'
-    column positions are broadcast for at most ``broadcast_limit`` files and joined by path beyond.
+    (``_scan_order``). ``headers`` may pass the files' headers when they are already known and ``files`` are most of the
+    data files under ``root``: then the folder is scanned as a whole, and other files' records are left out. Otherwise only
+    the given files are scanned. The files' column positions are broadcast for at most ``broadcast_limit`` files and joined by path beyond.
     """
     whole = headers is not None
     if not whole:

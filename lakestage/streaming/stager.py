@@ -1,12 +1,12 @@
 """Stage landing files as they arrive, exactly once, surviving stops and restarts.
 
 Spark's file stream source discovers new files and records every file it has handed out in the query
-checkpoint, so no file is taken twice. Each micro-batch reads its files with the drifting-header reader
-(one CSV scan per distinct header), stages the records and writes them to an in-flight folder outside
-the dataset. Only a finished write is renamed into the dataset as ``batch-<stream>-<id>``; a batch that stops
-halfway leaves nothing in the dataset, and Spark re-runs it with the same id and the same files after a
-restart. If that folder already exists, that batch finished before the stop and is not written
-again. A file's records therefore land in the dataset together, once.
+checkpoint, so no file is taken twice. Each micro-batch reads its files with the drifting-header reader,
+stages the records and writes them to ``batch-<stream>-<id>/<attempt>`` in the dataset. A marker file,
+``_SUCCESS``, published after the write, makes the attempt part of the dataset; readers skip folders without one.
+Nothing is renamed, so this holds on object stores too. Spark re-runs a batch that stopped halfway with the same
+id and the same files. If one of its attempts has the marker, the batch finished before the stop
+and is not written again. A file's records therefore land in the dataset together, once.
 
 Run it continuously, or with ``available_now=True`` as a batch job that stages only files not staged by
 earlier runs.
@@ -26,12 +26,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakestage.layout import ADDRESS, FULL_NAME, KNOWN_COLUMNS
 from lakestage.plans.staging import immunization_recipe, stage
-from lakestage.session import CSV_WRITE_OPTIONS
-from lakestage.sources.files import filesystem
-from lakestage.sources.landing import find_data_files, read_files_merged
+from lakestage.session import CSV_WRITE_OPTIONS, work_root
+from lakestage.sources.files import filesystem, list_files
+from lakestage.sources.landing import data_files, file_headers, read_files_merged
 
 LOG = logging.getLogger(__name__)
 
+PUBLISHED = "_SUCCESS"
+
 BINARY_FILE_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -66,8 +68,6 @@ class LandingStager:
         self.target = target.rstrip("/")
         self.checkpoint = checkpoint.rstrip("/")
         self.recipe = recipe or immunization_recipe()
-        parent, name = self.target.rsplit("/", 1)
-        self.inflight = f"{parent}/_inflight-{name}"
 
     def _batch_name(self, batch_id: int) -> str:
         """Folder of one batch. It holds the stream's own id, which Spark keeps in the checkpoint, so streams can share a target."""
@@ -77,28 +77,29 @@ class LandingStager:
         return f"batch-{stream}-{batch_id:08d}"
 
     def _stage_batch(self, batch: DataFrame, batch_id: int) -> None:
-        name = self._batch_name(batch_id)
-        filesys, final_inner = filesystem(f"{self.target}/{name}")
-        if filesys.get_file_info(final_inner).type != pafs.FileType.NotFound:
+        folder = f"{self.target}/{self._batch_name(batch_id)}"
+        filesys, inner = filesystem(folder)
+        written = filesys.get_file_info(pafs.FileSelector(inner, recursive=True, allow_not_found=True))
+        if any(f.base_name == PUBLISHED for f in written):
             LOG.info("batch %d was already staged before a restart", batch_id)
             return
         files = batch.where(F.col("length") > 0).select("path", "length")
         if files.isEmpty():
             return
-        # File names of one micro-batch go to the driver to plan the per-header scans.
+        # File names of one micro-batch go to the driver to plan the scan.
         files = self.spark.createDataFrame(files.collect(), "path string, length long")
         records = read_files_merged(self.spark, files, self.landing_folder, required=KNOWN_COLUMNS)
         staged = stage(records, self.recipe)
-        tmp = f"{self.inflight}/{name}-{uuid.uuid4().hex[:8]}"
-        staged.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(tmp)
-        self._promote(tmp, f"{self.target}/{name}")
+        attempt = f"{folder}/{uuid.uuid4().hex[:12]}"
+        writer = staged.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").csv(attempt)
+        self._publish(attempt)
 
-    def _promote(self, written: str, final: str) -> None:
-        """Move a fully written batch into the dataset in one rename."""
-        filesys, final_inner = filesystem(final)
-        _, written_inner = filesystem(written)
-        filesys.create_dir(final_inner.rsplit("/", 1)[0], recursive=True)
-        filesys.move(written_inner, final_inner)
+    def _publish(self, attempt: str) -> None:
+        """Make a fully written attempt part of the dataset by one small file."""
+        filesys, inner = filesystem(attempt)
+        with filesys.open_output_stream(f"{inner}/{PUBLISHED}"):
+            pass
 
     def start(
         self, *, available_now: bool = False, processing_time: str = "2 seconds", max_files_per_trigger: int = 1000
@@ -121,8 +122,12 @@ class LandingStager:
 
 
 def read_staged(spark: SparkSession, target: str) -> DataFrame:
-    """The staged dataset, each file read by its own header; derived columns last."""
-    df = read_files_merged(spark, find_data_files(spark, target), target)
+    """The published batches of the staged dataset, each file read by its own header; derived columns last."""
+    work_root(spark)
+    listing = list_files(spark, target).withColumn("folder", F.regexp_replace("path", "/[^/]*$", ""))
+    published = listing.where(F.col("path").endswith(f"/{PUBLISHED}")).select("folder")
+    files = data_files(listing).join(published, "folder", "left_semi")
+    df = read_files_merged(spark, files, target, headers=file_headers(files, target).checkpoint())
     lowered = {c.lower(): c for c in df.columns}
     derived = [lowered.get(FULL_NAME.lower()), lowered.get(ADDRESS.lower())]
     rest = [c for c in df.columns if c not in derived]

@@ -7,6 +7,7 @@ from lakestage.operators.indexing import with_row_index
 from lakestage.operators.infer import infer_types, apply_types
 from lakestage.operators.union import union_by_name
 from lakestage.plans.merge import merge_latest, read_merged
+from lakestage.session import session_conf
 
 
 def test_row_index_dense_with_ties(spark):
@@ -41,6 +42,17 @@ def test_union_by_name_widens(spark):
     assert sorted(r["k"] for r in out.collect()) == ["1", "2", "3"]
 
 
+def test_one_bucket_is_written_by_several_tasks(spark, scratch):
+    import os
+
+    rows = spark.range(200_000).selectExpr("id", "1 AS ts", "sha2(string(id), 256) AS v").repartition(8)
+    small = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with session_conf(spark, small, "1m"):
+        merge_latest(spark, scratch, rows, "id", "ts", buckets=1)
+    files = [f for f in os.listdir(f"{scratch}/_bucket=0") if f.endswith(".parquet")]
+    assert len(files) > 1 and read_merged(spark, scratch).count() == 200_000
+
+
 def test_merge_latest_is_idempotent_and_keeps_newest(spark, scratch):
     import datetime as dt
 

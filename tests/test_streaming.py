@@ -3,7 +3,7 @@
 import os
 from collections import Counter
 
-from lakestage.streaming.monitors import arrival_counts, dedupe_stream
+from lakestage.streaming.monitors import arrival_counts, start_dedupe
 from lakestage.streaming.stager import LandingStager, read_staged
 
 # Made-up landing files: drifting headers, a BOM, CRLF line ends, a quoted line break, a marker,
@@ -59,8 +59,11 @@ def test_available_now_runs_stage_only_new_files(spark, scratch):
         deliver(landing, group)
         LandingStager(spark, landing, target, ckpt).run_available()
     assert Counter(r["immunization_id"] for r in read_staged(spark, target).collect()) == expected_ids()
-    # A leftover from a killed write sits outside the dataset and is never read.
-    os.makedirs(f"{scratch}/silver/_inflight-imm/batch-00000099-dead")
+    # Files that a killed write left behind have no marker beside them and are never read.
+    dead = f"{target}/batch-made-up-00000099/attempt"
+    os.makedirs(dead)
+    with open(f"{dead}/part-0.csv", "w") as f:
+        f.write("immunization_id,client_id\n9,100000009\n")
     assert read_staged(spark, target).count() == 6
 
 
@@ -82,28 +85,28 @@ def test_arrival_counts_survive_restart(spark, scratch):
     assert got == {1: (1, 2), 2: (1, 2), 3: (1, 2)}
 
 
-def test_dedupe_stream_matches_distinct(spark, scratch):
+def test_dedupe_stream_keeps_late_records(spark, scratch):
     import datetime as dt
 
     src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
-    # Made-up records: one delivered twice, one corrected later under the same id.
-    rows = [("1", "a", dt.datetime(2025, 1, 1)), ("1", "a", dt.datetime(2025, 1, 1)),
-            ("1", "b", dt.datetime(2025, 1, 2)), ("2", "c", dt.datetime(2025, 1, 3))]
+    # Made-up records: one delivered twice, one corrected later under the same id, and two far older than the rest,
+    # of which the last repeats the first record across the restart.
+    rows = [("1", "a", dt.datetime(2025, 1, 1)), ("1", "a", dt.datetime(2025, 1, 1)), ("2", "c", dt.datetime(2025, 1, 3)),
+            ("1", "b", dt.datetime(2025, 1, 2)), ("3", None, dt.datetime(2020, 1, 1)), ("1", "a", dt.datetime(2025, 1, 1))]
     schema = "id string, v string, ts timestamp"
     os.makedirs(src)
-    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
-    spark.createDataFrame(rows[:2], schema).write.parquet(f"{src}/p1")
-    q = dedupe_stream(stream, "ts").writeStream.format("parquet").option("checkpointLocation", ckpt).start(out)
-    q.processAllAvailable()
-    spark.createDataFrame(rows[2:], schema).write.parquet(f"{src}/p2")
-    q.processAllAvailable()
-    q.stop()
-    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == sorted(set(rows))
+    for part in (rows[:3], rows[3:4], rows[4:]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(src)
+        q = start_dedupe(spark, src, schema, out, ckpt, state_partitions=2)
+        q.processAllAvailable()
+        q.stop()
+    found = [tuple(r) for r in spark.read.parquet(out).collect()]
+    assert Counter(found) == Counter(set(rows))
 
 
-def test_run_killed_before_promotion_is_redone_once(spark, scratch):
+def test_run_killed_before_publishing_is_redone_once(spark, scratch):
     class Killed(LandingStager):
-        def _promote(self, written, final):
+        def _publish(self, attempt):
             raise RuntimeError("killed")
 
     landing, target, ckpt = f"{scratch}/landing", f"{scratch}/silver/imm", f"{scratch}/ckpt"
