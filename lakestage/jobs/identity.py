@@ -61,21 +61,6 @@ _PLAIN = [unicodedata.normalize("NFD", c)[0] for c in _ACCENTED]
 UNKNOWN_BIRTH_DATE = "1900-01-01"
 SHARED_PHONE_CLIENTS = 50  # a number on more registrations than this is a front desk's, not a person's
 
-# Two registrations of one person agree in one of these combinations, unless slips hit nearly all of their details.
-BLOCKS = (
-    ("birth", "last"),
-    ("birth", "first"),
-    ("birth", "street"),
-    ("birth", "phone"),
-    ("birth", "initials"),
-    ("first", "last", "street"),
-    ("first", "last", "phone"),
-    ("last", "street", "birth_year"),
-    ("last", "phone", "birth_year"),
-    ("first", "street", "birth_year"),
-    ("first", "phone", "birth_year"),
-)
-
 
 def _filled(c: Column) -> Column:
     return F.when(F.trim(c) != "", c)
@@ -100,8 +85,7 @@ def comparable(registry: DataFrame) -> DataFrame:
     shared = rows.groupBy("phone").agg(F.count("*").alias("n")).where((F.col("n") > SHARED_PHONE_CLIENTS) & F.col("phone").isNotNull())
     desk = shared.select(F.col("phone").alias("_desk"))
     return rows.join(desk, F.col("phone") == F.col("_desk"), "left").select(
-        "client_id", "first", "last", "birth", F.substring("birth", 1, 4).alias("birth_year"), "street",
-        F.concat(F.substring("first", 1, 1), F.substring("last", 1, 1)).alias("initials"),
+        "client_id", "first", "last", "birth", "street",
         F.when(F.col("_desk").isNull(), F.col("phone")).alias("phone"),
     )
 
@@ -113,6 +97,28 @@ def _one_slip(a: Column, b: Column) -> Column:
     return (edits <= 1) | ((edits == 2) & (F.length(a) == F.length(b)) & (letters(a) == letters(b)))
 
 
+def _slip_forms(text: Column) -> Column:
+    """The text, the text with each letter left out in turn, and its sorted letters; texts that are one slip apart share one of these."""
+    without = lambda i: F.concat(text.substr(F.lit(1), i - 1), text.substr(i + 1, F.length(text)))  # the whole text for 0
+    letters = F.array_join(F.sort_array(F.split(text, "")), "")
+    return F.array_distinct(F.concat(F.transform(F.sequence(F.lit(0), F.length(text)), without), F.array(letters)))
+
+
+def _block_keys() -> Column:
+    """Hashed keys of the blocks a registration is compared in. Any two that ``same_person`` accepts share one.
+
+    They agree in the birth date and have first names at most one slip apart, or agree in address or phone
+    and have full names at most one slip apart. A missing detail gives no key.
+    """
+    names = F.concat("first", F.lit(" "), "last")
+
+    def keys(detail: str, name: Column) -> Column:
+        found = F.transform(_slip_forms(name), lambda form: F.xxhash64(F.lit(detail), detail, form))
+        return F.when(F.col(detail).isNotNull() & name.isNotNull(), found).otherwise(F.array().cast("array<bigint>"))
+
+    return F.concat(keys("birth", F.col("first")), keys("street", names), keys("phone", names))
+
+
 def same_person(a: Callable[[str], Column], b: Callable[[str], Column]) -> Column:
     """Whether two registrations probably denote one person; null details never agree.
 
@@ -141,7 +147,7 @@ def near_duplicates(registry: DataFrame) -> DataFrame:
     are compared, within blocks of shared details. So many copies of one person cost one link each.
     """
     work_root(registry.sparkSession)
-    details = ["first", "last", "birth", "birth_year", "initials", "street", "phone"]
+    details = ["first", "last", "birth", "street", "phone"]
     people = comparable(registry).checkpoint()
     # A row alone with its details stays alone: without a name and a birth date or contact, equal details prove nothing.
     telling = F.col("first").isNotNull() & (
@@ -154,13 +160,11 @@ def near_duplicates(registry: DataFrame) -> DataFrame:
     copies = (
         telling_people.alias("m").join(profiles.alias("p"), same).where("m.client_id > p.id").select("m.client_id", F.col("p.id").alias("other_id"))
     )
-    # concat gives null, and so no block, when one of the details is missing.
-    keys = F.array(*[F.concat(F.lit(f"{n}:"), *[x for d in b for x in (F.col(d), F.lit("|"))]) for n, b in enumerate(BLOCKS)])
-    blocked = profiles.select("*", F.explode(F.array_compact(keys)).alias("key"))
+    blocked = profiles.select("*", F.explode(_block_keys()).alias("key"))
     a, b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
     close = (
-        blocked.alias("a").join(blocked.alias("b"), (a("key") == b("key")) & (a("id") > b("id")))
-        .where(same_person(a, b)).select(a("id").alias("client_id"), b("id").alias("other_id")).distinct()
+        blocked.alias("a").join(blocked.alias("b"), (a("key") == b("key")) & (a("id") > b("id")) & same_person(a, b))
+        .select(a("id").alias("client_id"), b("id").alias("other_id")).distinct()
     )
     return copies.union(close)
 

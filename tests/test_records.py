@@ -44,6 +44,24 @@ def test_copies_of_a_registration_cost_one_link_each(spark):
     assert sorted(tuple(r) for r in links) == [(i, 0) for i in range(1, 300)]
 
 
+def test_every_pair_of_one_person_is_compared(spark):
+    # Made-up people, two registrations each: the slips and moves leave few details equal.
+    rows = [
+        registration(1, "Renee", "Okafor", "1980-05-14", "12 Elm St", None),
+        registration(2, "Renee", "Okafr", "1900-01-01", "12 Elm St", None),  # birth date unknown, slip in the last name
+        registration(3, "Tobias", "Lindqvist", "1971-03-02", None, "617 555 0103"),
+        registration(4, "Tobias", "Lindkvist", None, None, "617 555 0103"),
+        registration(5, "Amara", "Reyes", "1962-02-02", "3 Oak Ave", None),
+        registration(6, "Amarra", "Reyes", "1952-02-02", "3 Oak Ave", None),  # slips in the birth year and the first name
+        registration(7, "Karim", "Haddad", "1990-07-08", "5 Ash Rd", None),
+        registration(8, "Carim", "Addad", "1990-07-08", "8 Fir Rd", None),  # both initials changed, after a move
+        registration(9, "Milan", "Novak", "1985-11-12", "1 Bay Rd", None),
+        registration(10, "Nilam", "Novac", "1985-11-12", "2 Bay Rd", None),  # letters swapped across the first name
+    ]
+    links = identity.near_duplicates(spark.createDataFrame(rows, REGISTRY)).collect()
+    assert sorted(tuple(r) for r in links) == [(i + 1, i) for i in range(1, 10, 2)]
+
+
 def test_every_registration_is_in_one_person(spark, data_dir):
     people = identity.merge_client_registrations(spark, f"{data_dir}/sf0.01").collect()
     ids = [i for p in people for i in p["client_ids"]]
