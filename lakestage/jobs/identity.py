@@ -59,7 +59,6 @@ _ACCENTED = [chr(c) for c in range(0xC0, 0x180) if len(unicodedata.normalize("NF
 _PLAIN = [unicodedata.normalize("NFD", c)[0] for c in _ACCENTED]
 
 UNKNOWN_BIRTH_DATE = "1900-01-01"
-SHARED_PHONE_CLIENTS = 50  # a number on more registrations than this is a front desk's, not a person's
 
 
 def _filled(c: Column) -> Column:
@@ -72,7 +71,10 @@ def _plain(name: str) -> Column:
 
 
 def comparable(registry: DataFrame) -> DataFrame:
-    """Registrations reduced to what identifies a person, with missing-value stand-ins and shared phones as null."""
+    """Registrations reduced to what identifies a person, with missing-value stand-ins as null.
+
+    A number that many registrations share, such as a front desk's, stays: it only counts beside matching names.
+    """
     digits = F.regexp_replace("phone", "[^0-9]", "")
     rows = registry.select(
         "client_id",
@@ -81,13 +83,8 @@ def comparable(registry: DataFrame) -> DataFrame:
         F.when(F.col("birth_date") != F.lit(UNKNOWN_BIRTH_DATE).cast("date"), F.col("birth_date")).cast("string").alias("birth"),
         F.concat_ws("|", _plain("street_address"), F.substring("zip_code", 1, 3)).alias("street"),
         F.when(F.length(digits) >= 7, F.substring(digits, -10, 10)).alias("phone"),
-    ).withColumn("street", F.when(F.col("street").contains("|"), F.col("street")))
-    shared = rows.groupBy("phone").agg(F.count("*").alias("n")).where((F.col("n") > SHARED_PHONE_CLIENTS) & F.col("phone").isNotNull())
-    desk = shared.select(F.col("phone").alias("_desk"))
-    return rows.join(desk, F.col("phone") == F.col("_desk"), "left").select(
-        "client_id", "first", "last", "birth", "street",
-        F.when(F.col("_desk").isNull(), F.col("phone")).alias("phone"),
     )
+    return rows.withColumn("street", F.when(F.col("street").contains("|"), F.col("street")))
 
 
 def _one_slip(a: Column, b: Column) -> Column:

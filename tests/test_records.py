@@ -44,6 +44,14 @@ def test_copies_of_a_registration_cost_one_link_each(spark):
     assert sorted(tuple(r) for r in links) == [(i, 0) for i in range(1, 300)]
 
 
+def test_a_phone_on_many_registrations_still_links_namesakes(spark):
+    # Made-up people: one registered 60 times and once more after a move, and another one with the same number.
+    rows = [registration(i, "Ana", "Reyes", "1990-01-02", "1 Elm St", "617 555 0102") for i in range(60)]
+    rows += [registration(60, "Ana", "Reyes", None, "7 Oak Ave", "617 555 0102"), registration(61, "Omar", "Haddad", None, "8 Oak Ave", "617 555 0102")]
+    links = identity.near_duplicates(spark.createDataFrame(rows, REGISTRY)).collect()
+    assert sorted(tuple(r) for r in links) == [(i, 0) for i in range(1, 61)]
+
+
 def test_every_pair_of_one_person_is_compared(spark):
     # Made-up people, two registrations each: the slips and moves leave few details equal.
     rows = [
