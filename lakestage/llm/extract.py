@@ -51,12 +51,13 @@ class _Blocks(HTMLParser):
             self.blocks.append((path, text, any(m for *_, m in self.open)))
 
     def handle_starttag(self, tag, attrs):
+        if self.hidden or tag in HIDDEN:  # what is inside a hidden element closes nothing around it
+            self.hidden += tag in HIDDEN
+            if tag not in INLINE and tag not in VOID:
+                self.open.append((tag, (), False))
+            return
         if tag == "br":
             self.text.append(" ")
-        if tag in HIDDEN:
-            self.hidden += 1
-            self.open.append((tag, (), False))
-            return
         if tag in INLINE or tag in VOID:
             if tag == "hr":
                 self.flush()
