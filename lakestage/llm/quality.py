@@ -16,13 +16,23 @@ from lakestage.llm.text import BLANKS, WORD, let, whole_text
 
 SYMBOLS = "#*$%&|<>"
 
-# Very frequent function words of English, German, French and Spanish.
+# Very frequent function words of the languages whose texts must hold enough of them.
+JUDGED_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "for", "it", "with", "as", "was", "on", "are", "by", "this", "be",
     "at", "from", "or", "an", "der", "die", "und", "das", "von", "zu", "mit", "den", "ist", "nicht", "ein", "eine",
     "für", "auf", "sich", "le", "la", "les", "et", "des", "est", "un", "une", "du", "que", "dans", "pour", "qui",
     "par", "sur", "au", "el", "los", "las", "y", "en", "de", "se", "del", "por", "con", "no", "una", "su", "para",
 )
+# Function words that tell an unlabelled text in another language with Latin letters; words that are common in the languages above are left out.
+OTHER_WORDS = tuple(
+    "het een niet zijn voor il di che è per sono della gli não os da em dos și în nu este din pentru och att det som på är av "
+    "og er af ikke að í á sem ja ei että oli ovat myös mutta see kui ning az és hogy nem egy volt ez w z na się nie że jest od przez "
+    "v je jako jsou při sú ako su za koji kao ir kad yra iš buvo kaip kas ar par uz lai ve və bir bu için üçün ile ilə olarak gibi "
+    "yang ini itu dengan untuk dari tidak pada và của là có được cho không một những trong các ya wa kwa katika ang ng sa mga ay "
+    "të dhe në një për eta ez bat dira agus yn mae els amb és kaj".split()
+)
+OTHER_SHARE = 0.03
 
 
 @dataclass(frozen=True)
@@ -77,12 +87,26 @@ def _repeated_words(words: Column) -> Column:
     return F.aggregate(let(windows, positions), start, add)["n"]
 
 
+def _other_language(words: Column, body: Column, lang: Column) -> Column:
+    """Whether the text is in a language that the list of function words says nothing about.
+
+    Its label or its script tells; a text with Latin letters and no label is told by function words of other languages.
+    """
+    code = F.lower(F.regexp_extract(lang, "^[A-Za-z]+", 0))
+    label = F.when(~code.isin("", "und"), code)
+    letters = F.regexp_replace(body, r"\P{L}+", "")
+    other_script = 2 * F.length(F.regexp_replace(letters, r"\p{IsLatin}+", "")) > F.length(letters)
+    found = F.size(F.filter(words, lambda w: F.lower(w).isin(*OTHER_WORDS)))
+    return F.coalesce(~label.isin(*JUDGED_LANGUAGES), F.lit(False)) | other_script | (label.isNull() & (found >= OTHER_SHARE * F.size(words)))
+
+
 def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """``docs`` with a struct column ``quality``: counts, ratios, ``base_failed`` and ``kept``.
 
     A null or empty text has zero words and fails. Documents under 50 words, or with more than half of
     their words in repeated 3-word windows, fail whatever the rules say; the others are kept if they
-    pass every rule. Rows are independent, so repeated rows and ids get equal reports, and all input columns
+    pass every rule. The bound on stop words holds only for languages whose function words are listed; a column
+    ``lang`` with language codes is used if there is one. Rows are independent, so repeated rows and ids get equal reports, and all input columns
     stay as they are (a column named ``quality`` is replaced).
     """
     body = whole_text(text)
@@ -108,13 +132,16 @@ def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str =
             "repeated_line_share": c["n_dup_lines"] / F.greatest(c["n_lines"], F.lit(1)),
         }
         failed = (c["n_words"] < 50) | (100 * c["n_repeat_words"] > 50 * c["n_words"])
-        passed = reduce(Column.__and__, [ratios[r.ratio].between(r.low, r.high) for r in rules], F.lit(True))
+        # The language is looked at only where a text has too few stop words.
+        within = lambda r: ratios[r.ratio].between(r.low, r.high) | (other_language if r.ratio == "stop_word_share" else F.lit(False))
+        passed = reduce(Column.__and__, map(within, rules), F.lit(True))
         base = [c[n].alias(n) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
         return F.struct(
             *base, *(v.alias(k) for k, v in ratios.items()), failed.alias("base_failed"), (~failed & passed).alias("kept")
         )
 
     words = F.array_remove(F.split(body, BLANKS), "")
+    other_language = _other_language(words, body, F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string"))
     return docs.withColumn("quality", let(let(words, counts), verdict))
 
 
