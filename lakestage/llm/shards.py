@@ -44,10 +44,18 @@ def hilbert_index(x: Column, y: Column, z: Column, bits: int = BITS) -> Column:
     return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0), F.lit(-1)), start, step)["h"]
 
 
-def _text_rank(c: str) -> Column:
-    """A number that orders text as its first seven bytes do; null first."""
-    head = F.rpad(F.hex(F.substring(F.encode(F.col(c), "UTF-8"), 1, 7)), 14, "0")
-    return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(-1.0))
+def _text_key(c: str) -> Column:
+    """The whole text behind a mark; a null becomes the empty text, which comes first."""
+    return F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit(""))
+
+
+def _text_edges(rows: DataFrame, c: str) -> list[str]:
+    """The values of ``c`` at which the rows in its order pass each of ``2**BITS`` equal parts; only counts per value are summed."""
+    counts = rows.groupBy(c).agg(F.count("*").alias("n"))
+    up_to = F.sum("n").over(Window.orderBy(c).rowsBetween(Window.unboundedPreceding, 0))
+    sums = counts.select(c, "n", up_to.alias("to"), F.sum("n").over(Window.partitionBy()).alias("all"))
+    part = lambda at: F.floor(at * 2**BITS / F.col("all"))
+    return [r[0] for r in sums.where(part(F.col("to")) > part(F.col("to") - F.col("n"))).select(c).collect()]
 
 
 def described(docs: DataFrame) -> DataFrame:
@@ -57,8 +65,8 @@ def described(docs: DataFrame) -> DataFrame:
         "doc_id",
         (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-        _text_rank("source").alias("by_source"),
-        _text_rank("lang").alias("by_lang"),
+        _text_key("source").alias("by_source"),
+        _text_key("lang").alias("by_lang"),
     )
 
 
@@ -72,7 +80,7 @@ def curve_shards(described: DataFrame, shards: int) -> DataFrame:
     """
     dims = ("by_source", "by_lang", "size")
     cuts = [i / 2**BITS for i in range(1, 2**BITS)]
-    edges = described.agg(*[F.percentile_approx(c, cuts, 1000).alias(c) for c in dims]).first()
+    edges = {c: _text_edges(described, c) for c in dims[:2]} | described.agg(F.percentile_approx("size", cuts, 1000).alias("size")).first().asDict()
 
     def level(c: str) -> Column:
         above = [F.when(F.col(c) > F.lit(e), 1).otherwise(0) for e in sorted(set(edges[c] or []))]

@@ -77,6 +77,15 @@ def test_shards_are_even(spark, count):
     assert shards.curve_shards(shards.described(docs.limit(0)), count).count() == 0
 
 
+def test_shards_tell_long_source_names_apart(spark):
+    docs = spark.createDataFrame([(i, "w", f"https://example.org/{i % 8}", "en") for i in range(800)], SCHEMA)
+    rows = shards.curve_shards(shards.described(docs), 8).collect()
+    sources = defaultdict(set)
+    for r in rows:
+        sources[r["shard"]].add(r["by_source"])
+    assert [len(sources[i]) for i in range(8)] == [1] * 8
+
+
 @pytest.mark.parametrize("shard_rows,query_rows", [(50, 3), (16384, 2048)])
 def test_search_equals_brute_force(spark, shard_rows, query_rows):
     rng = np.random.default_rng(4)
