@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestage.llm import bpe, extract, language, mixture, neighbours, quality, repeats, secrets, shards, simhash
+from lakestage.llm import bpe, chat, extract, language, mixture, neighbours, periods, phrases, quality, repeats, secrets, shards, simhash
 from lakestage.llm.text import stored, table
 from lakestage.session import fresh_dir
 
@@ -98,3 +98,43 @@ def main_texts(spark: SparkSession, tables: str) -> DataFrame:
     pages = table(spark, tables, "pages").select("page_id", "url", "html")
     labeller = extract.train(extract.sample_blocks(pages, 200))
     return extract.main_text(pages, labeller).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def periodic_texts(docs: DataFrame) -> DataFrame:
+    """Per document (``doc_id``, ``text``): its periodic runs, the one with the most periods, and digests of all runs and of the collapsed text."""
+    runs = F.col("periodic.runs")
+    longer = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    best = F.aggregate(runs, runs[0], lambda best, r: F.when(longer(r, best), r).otherwise(best))
+    line = lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n"))
+    found = periods.periodic_runs(docs).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        F.when(F.size(runs) > 0, best).alias("best"),
+        F.sha2(F.array_join(F.transform(runs, line), ""), 256).alias("runs_sha256"),
+        F.sha2("periodic.collapsed", 256).alias("collapsed_sha256"),
+    )
+    milli = F.expr("(1000 * best.length) div best.period").alias("exponent_milli")
+    return found.select("doc_id", "n_runs", "best.start", "best.length", "best.period", milli, "runs_sha256", "collapsed_sha256")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format all conversations (``conv_id``, ``turn``, ``role``, ``text``) and digest what can be read back from the result."""
+    formatted = chat.format_conversations(turns).withColumn("formatted", chat.formatted_text("segments"))
+    read = formatted.select(
+        "conv_id", "wrong_turn", "formatted", chat.read_turns("formatted").alias("turns"), chat.learned_text("segments").alias("learned")
+    )
+    as_lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(as_lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "wrong_turn",
+    )
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in every language."""
+    return phrases.collocations(table(spark, tables, "documents"))
