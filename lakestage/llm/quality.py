@@ -145,17 +145,16 @@ def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str =
     return docs.withColumn("quality", let(let(words, counts), verdict))
 
 
-# Scripts that put no spaces between words, and how many of their characters stand for a word when words are counted.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
-UNSPACED_WORD = 3
+# Characters of scripts that put no spaces between words: Thai and Lao, Burmese, Khmer, Japanese kana, Chinese.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF]"
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text passes, with their columns unchanged.
 
-    Chinese, Japanese, Thai and other text without spaces is judged as if a blank followed every few characters,
-    so that its words can be counted.
+    Chinese, Japanese, Thai and other text without spaces is judged as if a blank followed every second character
+    and every punctuation mark, so that its words can be counted.
     """
-    spaced = F.regexp_replace(text, f"({UNSPACED}{{{UNSPACED_WORD}}})", "$1 ")
+    spaced = F.regexp_replace(text, f"({UNSPACED}{{2}}(?={UNSPACED}{{2}})|[。，、；：？！])", "$1 ")
     judged = docs.withColumn("_judged", F.when(F.col(text).rlike(UNSPACED), spaced).otherwise(F.col(text)))
     return quality_report(judged, rules, "_judged").where("quality.kept").select(*[F.col(f"`{c}`") for c in docs.columns])
