@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestage.llm.text import WORD, whole_text
+from lakestage.llm.text import WORD, stored, whole_text
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ def moment(used: Column, drift: Column) -> Column:
     return F.when(used <= 0, F.lit(0.0)).otherwise(F.least(F.lit(1.0), 2 * used / (a + root)))
 
 
-def mix(
+def plan_uses(
     sized: DataFrame,
     *,
     share: float = 1.5,
@@ -83,18 +83,17 @@ def mix(
     """Decide how many words the mix takes of every row, and when.
 
     ``sized`` has ``source``, ``size`` (words) and ``draw`` (a fixed random number per row); its other columns
-    are kept. Added are ``source_size``, ``target``, ``taken`` (words, repeats counted), ``first_at`` and
-    ``again_at`` (progress at which the row's first and second use begin; null if there is none). Rows
-    come sorted by ``first_at``. A source's taken words sum to its rounded target: one row per pass may be
+    are kept. Added are ``source_size``, ``target``, ``taken`` (words, repeats counted) and ``uses``, the progress at which
+    each use of the row begins. A source's taken words sum to its rounded target: one row per pass may be
     used in part. Null is a source of its own. Rows without words take nothing. Equal rows are separate rows;
     which of them is taken does not matter. An empty table gives an empty result. Input columns with
     the names of added ones are replaced.
 
     A source may hold most rows: its running word count is cut into ``buckets``, each summed on its own.
     """
-    added = ("source_size", "target", "taken", "first_at", "again_at")
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(NO_SOURCE))
-    rows = sized.drop(*added).withColumns({"_key": key, "_bucket": F.pmod("draw", F.lit(buckets)).cast("int")})
+    rows = sized.drop("source_size", "target", "taken", "uses")
+    rows = rows.withColumns({"_key": key, "_bucket": F.pmod("draw", F.lit(buckets)).cast("int")})
     sums = rows.groupBy("_key", "_bucket").agg(F.sum("size").alias("words"))
     targets = source_targets(sums.groupBy("_key").agg(F.sum("words").alias("source_size")), share, most, schedules)
     before = F.sum("words").over(
@@ -108,31 +107,36 @@ def mix(
 
     total, words = F.col("source_size"), F.round("target").cast("long")
     use = lambda k: F.greatest(F.lit(0), F.least(F.col("size"), words - k * total - F.col("_start")))
-    passes = int(-(-most // 1))
+    passes = max(1, int(-(-most // 1)))
     at = lambda k: F.when(use(k) > 0, moment((k * total + F.col("_start")) / words, F.col("drift")))
-    return (
-        placed.withColumns(
-            {
-                "taken": sum((use(k) for k in range(1, passes)), use(0)).cast("long"),
-                "first_at": at(0),
-                "again_at": at(1),
-            }
-        )
-        .drop("_key", "_bucket", "_before", "_earlier", "_start", "drift")
-        .repartitionByRange(F.col("first_at").asc_nulls_last(), F.col("draw"))
-        .sortWithinPartitions(F.col("first_at").asc_nulls_last(), F.col("draw"))
-    )
+    taken = sum((use(k) for k in range(1, passes)), use(0)).cast("long")
+    placed = placed.withColumns({"taken": taken, "uses": F.array_compact(F.array(*map(at, range(passes))))})
+    return placed.drop("_key", "_bucket", "_before", "_earlier", "_start", "drift")
+
+
+def mix(sized: DataFrame, **options) -> DataFrame:
+    """``plan_uses`` in training order: sorted by ``first_at``, the progress at which a row is first used.
+
+    ``again_at`` is that of its second use; both are null if there is none. Options are those of ``plan_uses``.
+    """
+    planned = plan_uses(sized.drop("first_at", "again_at"), **options)
+    planned = planned.withColumns({"first_at": F.get("uses", F.lit(0)), "again_at": F.get("uses", F.lit(1))}).drop("uses")
+    order = F.col("first_at").asc_nulls_last(), F.col("draw")
+    return planned.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` as the mix uses them: left out, once or repeated, in training order, columns unchanged.
+    """The rows of ``docs`` as the mix uses them: left out or once per use, in training order, columns unchanged.
 
-    A row that a pass uses in part is kept whole. Options are those of ``mix``.
+    A row that a pass uses in part is kept whole. Options are those of ``plan_uses``. The plan is made without the texts; they
+    move once to meet it, by their hash, and once into order.
     """
-    text = whole_text("text")
-    columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    sized = docs.select(
-        columns, "source", F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), F.xxhash64("doc_id", text).alias("draw")
-    )
-    used = mix(sized, **options).withColumn("at", F.explode(F.array_compact(F.array("first_at", "again_at"))))
+    sized = word_sizes(docs)
+    # Rows with equal id and text share a hash, and each of them takes one entry of the list.
+    plan = stored(plan_uses(sized, **options).where("taken > 0").select("draw", "uses"), "mixture-plan")
+    plan = plan.groupBy("draw").agg(F.collect_list("uses").alias("uses"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64("doc_id", whole_text("text")).alias("draw"))
+    copy = F.row_number().over(Window.partitionBy("draw").orderBy("draw"))
+    used = rows.withColumn("copy", copy).join(plan, "draw")
+    used = used.select("row", "draw", F.explode(F.get("uses", F.col("copy") - 1)).alias("at"))
     return used.repartitionByRange("at", "draw").sortWithinPartitions("at", "draw").select("row.*")

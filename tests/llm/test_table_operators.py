@@ -49,6 +49,19 @@ def test_mixture_meets_targets(spark):
     assert mixture.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_repeat_as_planned(spark):
+    docs = spark.createDataFrame(ROWS, SCHEMA)
+    options = {"share": 2.6, "most": 3.0}
+    plan = mixture.plan_uses(mixture.word_sizes(docs), **options).collect()
+    assert max(len(r["uses"]) for r in plan) == 3
+    assert all(sum(r["uses"][k] <= r["uses"][k + 1] for k in range(len(r["uses"]) - 1)) == max(0, len(r["uses"]) - 1) for r in plan)
+    want = Counter()
+    for r in plan:
+        want[r["doc_id"]] += len(r["uses"])
+    got = Counter(r["doc_id"] for r in mixture.mixed_documents(docs, **options).collect())
+    assert got == +want
+
+
 def test_moment_inverts_the_schedule(spark):
     used = spark.range(101).select((F.col("id") / 100).alias("u"))
     for drift in (-1.0, -0.5, 0.0, 0.5, 1.0):
