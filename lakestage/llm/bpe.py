@@ -29,7 +29,8 @@ WORDS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 BLOCK_CHARS = 16_000_000  # a block ends with the document that reaches this many characters
-STEP_WORDS = 1_000_000  # positions turned into ids at a time
+STEP_WORDS = 200_000  # positions turned into ids at a time
+CODED_WORDS = 5_000  # words given to the tokenizer at a time; its results are large
 SENT_WORDS = 200_000  # encoded words gathered before they are sent back to their blocks
 
 
@@ -153,9 +154,12 @@ def encode(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", decoded:
             """One row per block: the numbers of its words, how many ids each has, and the ids."""
             table = pa.Table.from_batches(rows).combine_chunks()
             words = table["word"].combine_chunks().dictionary_encode()
-            coded = [c.ids for c in tokenizer.encode_batch(words.dictionary.to_pylist(), add_special_tokens=False)]
-            sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-            ids = np.fromiter((i for c in coded for i in c), np.uint32, sizes.sum())
+            sizes, ids = [], []
+            for at in range(0, len(words.dictionary), CODED_WORDS):
+                coded = tokenizer.encode_batch(words.dictionary[at : at + CODED_WORDS].to_pylist(), add_special_tokens=False)
+                sizes.append(np.array([len(c.ids) for c in coded], np.int64))
+                ids.append(np.fromiter((i for c in coded for i in c.ids), np.uint32, sizes[-1].sum()))
+            sizes, ids = np.concatenate(sizes), np.concatenate(ids)
             begins, block = np.cumsum(sizes) - sizes, table["block"].to_numpy()
             order = np.argsort(block, kind="stable")
             which, number = words.indices.to_numpy()[order], table["number"].to_numpy()[order]
