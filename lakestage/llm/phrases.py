@@ -133,7 +133,9 @@ def count_phrases(texts: DataFrame, filters: list[PhraseFilter] | None) -> DataF
         for lang in waiting:
             yield from _count(lang, waiting[lang], filters)
 
-    return texts.mapInArrow(count, COUNTED).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    # Each batch has few phrases twice, so they are not added up again before they move.
+    moved = texts.mapInArrow(count, COUNTED).repartition("lang", "words", "phrase")
+    return moved.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 10) -> DataFrame:
