@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from lakestage.functions.names import col
 from lakestage.layout import KNOWN_COLUMNS, MISSING_TOKENS
 from lakestage.operators.columns import unpivot_text
-from lakestage.operators.indexing import with_file_row_index
 from lakestage.operators.infer import inferred_types, typed_scan
 from lakestage.operators.union import union_by_name
 from lakestage.plans.staging import immunization_recipe, stage
@@ -31,6 +30,7 @@ from lakestage.sources.landing import (
     ignored_files,
     merged_columns,
     ragged_records,
+    read_files_indexed,
     read_files_merged,
 )
 
@@ -114,10 +114,7 @@ def merged_records(zone: LandingZone) -> DataFrame:
 
 def landing_row_index(zone: LandingZone) -> DataFrame:
     """Merged records numbered 0..n-1 by file path (byte order), then position within the file."""
-    recs = zone.records(with_source=True)
-    # Files are ordered by the bytes of their path (UTF-8 byte order equals code-point order).
-    indexed = with_file_row_index(recs, SOURCE_FILE, SCAN_ORDER)
-    return indexed.drop(SOURCE_FILE, SCAN_ORDER)
+    return read_files_indexed(zone.spark, zone.data_files(), zone.folder, "row_index", headers=zone.headers())
 
 
 def infer_landing_types(zone: LandingZone) -> DataFrame:
@@ -256,7 +253,7 @@ def typed_file_stacking(zone: LandingZone, *, broadcast_limit: int = 20_000) ->
 
 def quarantine_ragged_rows(zone: LandingZone, side_dir: str) -> DataFrame:
     """Records whose field count differs from their header; also written to ``side_dir`` as CSV."""
-    ragged = ragged_records(zone.data_files(), zone.folder).select(
+    ragged = ragged_records(zone.data_files(), zone.folder, zone.headers()).select(
         zone.rel(F.col("path")).alias("path"), "record_number", "expected_fields", "actual_fields", "record"
     ).checkpoint()
     ragged.write.mode("append").options(**CSV_WRITE_OPTIONS).csv(side_dir)

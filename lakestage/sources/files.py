@@ -140,11 +140,6 @@ def inner_path_of(spark_file_path: str) -> str:
     return parsed.netloc + parsed.path if parsed.scheme not in ("hdfs",) else parsed.path
 
 
-def read_whole(filesys: pafs.FileSystem, inner_path: str) -> bytes:
-    with filesys.open_input_stream(inner_path) as stream:
-        return stream.read()
-
-
 def spark_root(root: str) -> str:
     """``root`` in the form Spark uses for file paths, without a trailing slash."""
     _, inner = filesystem(root)

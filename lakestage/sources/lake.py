@@ -116,19 +116,16 @@ class Lake:
         )
 
     def _read_merged(self, domain: str, dataset: str, row_index: str | None) -> DataFrame:
-        from lakestage.operators.indexing import with_file_row_index
-        from lakestage.sources.landing import SCAN_ORDER, SOURCE_FILE, find_data_files, read_files_merged
+        from lakestage.sources.landing import find_data_files, read_files_indexed, read_files_merged
 
         folder = self.path(domain, dataset)
         try:
             files = find_data_files(self.spark, folder).checkpoint()
         except AnalysisException as e:
             raise DatasetReadError(f"cannot read dataset {domain}/{dataset}: {e}") from e
-        df = read_files_merged(self.spark, files, folder, with_source=bool(row_index))
-        if not row_index:
-            return df
-        indexed = with_file_row_index(df, SOURCE_FILE, SCAN_ORDER, row_index)
-        return indexed.drop(SOURCE_FILE, SCAN_ORDER)
+        if row_index:
+            return read_files_indexed(self.spark, files, folder, row_index)
+        return read_files_merged(self.spark, files, folder)
 
     def list_dataset_files(self, domain: str, dataset: str) -> DataFrame:
         """Every file of the dataset at any depth, with ``path``, ``length`` and ``modification_time``."""

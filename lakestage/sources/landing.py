@@ -6,11 +6,10 @@ files order their columns differently. This reader instead:
 1. lists the dataset folder (every file, at any depth) and keeps the data files: non-empty files whose
    name does not start with ``_`` or ``.``;
 2. reads only the first line of each data file, in parallel, to learn its header;
-3. runs one Spark CSV scan with numbered columns over all files, and picks each record's values by the
-   positions that its file's header gives to the names.
+3. cuts all files into records in parallel, lets Spark's CSV parser split each into numbered columns, and picks its
+   values by the positions that its file's header gives to the names.
 
-The plan stays the same however many headers there are, and the scan is a plain JVM-side CSV read. Files are parsed with quoted line breaks kept (``multiLine``), so
-each file is read whole by one task.
+The plan stays the same however many headers there are. Quoted line breaks are kept, and large files are read by many tasks.
 """
 
 from __future__ import annotations
@@ -25,14 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakestage.layout import KNOWN_COLUMNS
+from lakestage.operators.indexing import prefix_sum
 from lakestage.session import CSV_READ_OPTIONS, work_root
 from lakestage.sources.files import (
     filesystem,
     inner_path_of,
     is_hidden_name,
     read_first_line,
-    read_whole,
 )
+from lakestage.sources.records import count_ranges, csv_records, file_ranges
 
 # Names of the bookkeeping columns the reader can add.
 SOURCE_FILE = "_source_file"
@@ -147,11 +147,6 @@ def _dedupe_names(names: tuple[str, ...]) -> list[str]:
     return out
 
 
-def plain_path(c: Column) -> Column:
-    """A scanned file's path as the file listing spells it: Spark percent-encodes it in ``_metadata``."""
-    return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
-
-
 def read_files_merged(
     spark: SparkSession,
     files: DataFrame,
@@ -161,19 +156,18 @@ def read_files_merged(
     columns: list[str] | None = None,
     required: list[str] | None = None,
     headers: DataFrame | None = None,
+    records: DataFrame | None = None,
     broadcast_limit: int = 20_000,
 ) -> DataFrame:
-    """Read the given data files, each by its own header, stacked by lower-case column name.
+    """Read the given data files (``path``, ``length``), each by its own header, stacked by lower-case column name.
 
     A column a file lacks is null for its records; ``required`` names columns that exist (as nulls)
     even when no file has them, placed in their known order. With ``with_source`` the result also carries the
-    file path (``_source_file``) and an id that increases with the record's position in its file
-    (``_scan_order``). ``headers`` may pass the files' headers when they are already known and ``files`` are most of the
-    data files under ``root``: then the folder is scanned as a whole, and other files' records are left out. Otherwise only
-    the given files are scanned. The files' column positions are broadcast for at most ``broadcast_limit`` files and joined by path beyond.
+    file path (``_source_file``) and the record's number in its file, from 1 (``_scan_order``). ``headers`` and ``records`` may pass
+    the files' headers and their ``csv_records`` where these are already known. The files' column positions are broadcast for
+    at most ``broadcast_limit`` files and joined by path beyond.
     """
-    whole = headers is not None
-    if not whole:
+    if headers is None:
         work_root(spark)
         headers = file_headers(files, root).checkpoint()
     groups = group_by_header(headers)
@@ -193,19 +187,36 @@ def read_files_merged(
     by_file = headers.select("path", lower.alias("names")).join(F.broadcast(known), "names").select("path", "_places")
     if headers.count() <= broadcast_limit:
         by_file = F.broadcast(by_file)
+    if records is None:
+        records = csv_records(files, root)
     # Landing files mark a missing value with an empty field, quoted or not.
-    options = dict(CSV_READ_OPTIONS, enforceSchema="true", nullValue="", recursiveFileLookup="true")
-    where = root if whole else [r["path"] for r in headers.select("path").collect()]
-    scan = spark.read.schema(", ".join(f"_p{i} STRING" for i in range(width))).options(**options).csv(where)
-    rows = scan.select(
-        F.array(*[f"_p{i}" for i in range(width)]).alias("_values"),
-        plain_path(F.col("_metadata.file_path")).alias(SOURCE_FILE),
-        F.monotonically_increasing_id().alias(SCAN_ORDER),
-    ).join(by_file, F.col(SOURCE_FILE) == F.col("path"))
+    options = dict(CSV_READ_OPTIONS, header="false", nullValue="")
+    values = F.from_csv("record", ", ".join(f"_p{i} STRING" for i in range(width)), options)
+    rows = records.select(F.col("path").alias(SOURCE_FILE), F.col("number").alias(SCAN_ORDER), values.alias("_fields"))
+    rows = rows.select(SOURCE_FILE, SCAN_ORDER, F.array(*[f"_fields._p{i}" for i in range(width)]).alias("_values"))
+    rows = rows.join(by_file, F.col(SOURCE_FILE) == F.col("path"))
     extra = [SOURCE_FILE, SCAN_ORDER] if with_source else []
     return rows.selectExpr(*[f"get(_values, _places[{i}] - 1) AS {_quote(c)}" for i, c in enumerate(order)], *extra)
 
 
+def read_files_indexed(
+    spark: SparkSession, files: DataFrame, root: str, name: str, *, headers: DataFrame | None = None, broadcast_limit: int = 200_000
+) -> DataFrame:
+    """``read_files_merged`` with the column ``name``: rows numbered 0..n-1 by file (byte order of the path), then by place in the file.
+
+    Only record counts are added up across files, one row per file; the records stay in the tasks that read them. The first
+    index of each file is broadcast for at most ``broadcast_limit`` files and joined by path beyond.
+    """
+    work_root(spark)
+    counted = count_ranges(file_ranges(files), root).checkpoint()
+    per_file = counted.groupBy("path").agg((F.sum("records") - 1).alias("_n")).withColumn("_key", F.col("path").cast("binary"))
+    first = prefix_sum(per_file, ["_key"], "_n", "_first").select(F.col("path").alias(SOURCE_FILE), "_first")
+    first = F.broadcast(first) if first.count() <= broadcast_limit else first
+    records = csv_records(files, root, counted=counted)
+    rows = read_files_merged(spark, files, root, with_source=True, headers=headers, records=records).join(first, SOURCE_FILE)
+    return rows.withColumn(name, F.col("_first") + F.col(SCAN_ORDER) - 1).drop(SOURCE_FILE, SCAN_ORDER, "_first")
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -222,45 +233,16 @@ def read_landing(
     return read_files_merged(spark, find_data_files(spark, folder), folder, with_source=with_source)
 
 
-RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType(), False),
-        T.StructField("record_number", T.LongType(), False),
-        T.StructField("expected_fields", T.IntegerType(), False),
-        T.StructField("actual_fields", T.IntegerType(), False),
-        T.StructField("record", T.StringType(), True),
-    ]
-)
-
-
-def ragged_records(files: DataFrame, root: str) -> DataFrame:
-    """Records whose field count differs from their file's header, with their 1-based position.
+def ragged_records(files: DataFrame, root: str, headers: DataFrame | None = None) -> DataFrame:
+    """Records whose field count differs from their file's header: ``path``, 1-based ``record_number``, both counts and the ``record`` as it stands.
 
-    Spark's CSV reader pads short records and truncates long ones without telling which, so the field
-    count comes from a parse of each file in the task that reads it. Only ragged records leave the task.
+    Spark's CSV parser pads short records and truncates long ones without telling which. So fields are counted by the
+    commas that are left once everything in quotes is taken out.
     """
-
-    def scan(batches):
-        filesys, _ = filesystem(root)
-        for batch in batches:
-            out = []
-            for p in batch["path"]:
-                csv.field_size_limit(2**31 - 1)
-                text = read_whole(filesys, inner_path_of(p)).decode("utf-8", errors="replace")
-                text = text.removeprefix("﻿")
-                records = csv.reader(io.StringIO(text, newline=""))
-                header = next(records, [])
-                n = 0
-                for fields in records:
-                    if not fields:
-                        continue
-                    n += 1
-                    if len(fields) != len(header):
-                        raw = io.StringIO()
-                        csv.writer(raw, lineterminator="").writerow(fields)
-                        out.append((p, n, len(header), len(fields), raw.getvalue()))
-            yield pd.DataFrame(
-                out, columns=["path", "record_number", "expected_fields", "actual_fields", "record"]
-            )
-
-    return files.select("path").mapInPandas(scan, RECORD_SCHEMA)
+    bare = F.regexp_replace("record", '"[^"]*"', "")
+    actual = (F.length(bare) - F.length(F.replace(bare, F.lit(","))) + 1).cast("int")
+    headers = file_headers(files, root) if headers is None else headers
+    expected = headers.select("path", F.size("header_names").alias("expected_fields"))
+    found = csv_records(files, root).select("path", F.col("number").alias("record_number"), actual.alias("actual_fields"), "record")
+    found = found.join(expected, "path").where("actual_fields != expected_fields")
+    return found.select("path", "record_number", "expected_fields", "actual_fields", "record")

@@ -83,11 +83,10 @@ class LandingStager:
         if any(f.base_name == PUBLISHED for f in written):
             LOG.info("batch %d was already staged before a restart", batch_id)
             return
-        files = batch.where(F.col("length") > 0).select("path", "length")
+        work_root(self.spark)
+        files = batch.where(F.col("length") > 0).select("path", "length").checkpoint()
         if files.isEmpty():
             return
-        # File names of one micro-batch go to the driver to plan the scan.
-        files = self.spark.createDataFrame(files.collect(), "path string, length long")
         records = read_files_merged(self.spark, files, self.landing_folder, required=KNOWN_COLUMNS)
         staged = stage(records, self.recipe)
         attempt = f"{folder}/{uuid.uuid4().hex[:12]}"
