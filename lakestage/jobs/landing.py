@@ -18,6 +18,7 @@ from lakestage.operators.infer import inferred_types, typed_scan
 from lakestage.operators.union import union_by_name
 from lakestage.plans.staging import immunization_recipe, stage
 from lakestage.session import CSV_WRITE_OPTIONS
+from lakestage.sources.committed import CommittedDataset
 from lakestage.sources.files import list_files, relative_path
 from lakestage.sources.lake import Lake
 from lakestage.sources.landing import (
@@ -91,7 +92,8 @@ class LandingZone:
                 headers=self.headers(), columns=columns,
             )
         return read_files_merged(
-            self.spark, files, self.folder, with_source=with_source, required=required, columns=columns
+            self.spark, files, self.folder, with_source=with_source, required=required, columns=columns,
+            headers=self.headers() if columns else None,  # which say more than is needed, but not the columns
         )
 
 
@@ -308,6 +310,19 @@ def replay_load_log(file_loads: DataFrame, load_log: DataFrame) -> DataFrame:
     return files.join(live.select("load_id", "dataset"), "load_id").select("path", "load_id", "dataset")
 
 
+def apply_load(
+    zone: LandingZone, dataset: CommittedDataset, load_id: int, file_loads: DataFrame, *, full_reload: bool = False
+) -> bool:
+    """Load the records of the load's files into ``dataset``, with the column ``load_id``; only these files are read.
+
+    Safe to repeat: False is returned, and nothing added, if the load was completed before.
+    """
+    wanted = file_loads.where(F.col("load_id") == load_id).select(F.col("path").alias("rel"))
+    files = zone.data_files().withColumn("rel", zone.rel(F.col("path"))).join(wanted, "rel", "left_semi").drop("rel")
+    records = zone.records(files=files, columns=zone.layout())
+    return dataset.load(records.select(F.lit(load_id).cast("long").alias("load_id"), "*"), str(load_id), full_reload=full_reload)
+
+
 def load_reconciliation(zone: LandingZone, file_loads: DataFrame, load_log: DataFrame) -> DataFrame:
     """Per load request: its status and kind, its data files and records, and how many of those
     records the dataset holds now (after full reloads and failed loads are applied).
