@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import escape
 from html.parser import HTMLParser
@@ -29,15 +30,19 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("script style noscript template iframe object svg math select textarea".split())
-# A start tag of the first kind ends an open element of the second.
+# Of these, a page may leave some open; the parser itself finds the end of the others.
+UNCLOSED = HIDDEN - {"script", "style"}
+DEPTH = 100  # enclosing elements that describe a block
+# A start tag of the first kind ends open elements of the second.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 
 
 class _Blocks(HTMLParser):
     """Collects (path tokens, text, inside an element marked ``data-main``) for every block with text."""
 
-    def __init__(self):
+    def __init__(self, shown: frozenset[str] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.hides = HIDDEN - shown
         self.open: list[tuple[str, tuple[str, ...], bool]] = []
         self.text: list[str] = []
         self.hidden = 0
@@ -47,12 +52,12 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            path = tuple(t for _, tokens, _ in self.open for t in tokens)
-            self.blocks.append((path, text, any(m for *_, m in self.open)))
+            path = tuple(t for _, tokens, _ in self.open[-DEPTH:] for t in tokens)
+            self.blocks.append((path, text, bool(self.open) and self.open[-1][2]))
 
     def handle_starttag(self, tag, attrs):
-        if self.hidden or tag in HIDDEN:  # what is inside a hidden element closes nothing around it
-            self.hidden += tag in HIDDEN
+        if self.hidden or tag in self.hides:  # what is inside a hidden element closes nothing around it
+            self.hidden += tag in self.hides
             if tag not in INLINE and tag not in VOID:
                 self.open.append((tag, (), False))
             return
@@ -63,17 +68,18 @@ class _Blocks(HTMLParser):
                 self.flush()
             return
         self.flush()
-        names = [t for t, *_ in self.open]
+        names = [t for t, *_ in self.open[-DEPTH:]]
         if "p" in names:  # a block ends an open paragraph
-            del self.open[len(names) - 1 - names[::-1].index("p") :]
-        elif self.open and self.open[-1][0] in CLOSES.get(tag, ()):
+            del self.open[names[::-1].index("p") * -1 - 1 :]
+        while self.open and self.open[-1][0] in CLOSES.get(tag, ()):
             self.open.pop()
         known = dict(attrs)
         words = re.findall(r"[a-z]+", " ".join(known.get(k) or "" for k in ("class", "id", "role")).lower())
-        self.open.append((tag, (f"<{tag}>", *words), "data-main" in known))
+        inside = bool(self.open) and self.open[-1][2]
+        self.open.append((tag, (f"<{tag}>", *words), inside or "data-main" in known))
 
     def handle_startendtag(self, tag, attrs):
-        if tag in VOID or tag not in HIDDEN:
+        if tag in VOID or tag not in self.hides:
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
@@ -84,7 +90,7 @@ class _Blocks(HTMLParser):
             if not self.hidden:
                 self.flush()
             at = len(names) - 1 - names[::-1].index(tag)
-            self.hidden -= sum(t in HIDDEN for t in names[at:])
+            self.hidden -= sum(t in self.hides for t in names[at:])
             del self.open[at:]
 
     def handle_data(self, data):
@@ -94,11 +100,16 @@ class _Blocks(HTMLParser):
 
 def page_blocks(html: str | None) -> list[tuple[tuple[str, ...], str, bool]]:
     """The page's text blocks in order: path tokens, text with single spaces, and the training mark."""
-    parser = _Blocks()
-    parser.feed(html or "")
-    parser.close()
-    parser.flush()
-    return parser.blocks
+    shown: frozenset[str] = frozenset()
+    while True:
+        parser = _Blocks(shown)
+        parser.feed(html or "")
+        parser.close()
+        left_open = {t for t, *_ in parser.open} & parser.hides & UNCLOSED
+        if not left_open:
+            parser.flush()
+            return parser.blocks
+        shown |= left_open  # an element without an end must not hide the rest of the page
 
 
 def block_vectors(blocks: list[tuple[tuple[str, ...], str, bool]]) -> np.ndarray:
@@ -117,8 +128,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def _run(z: np.ndarray, mask: np.ndarray, u: np.ndarray):
-    """One LSTM over ``z`` (time, page, 4 x state), with what its gradient needs."""
+def _run(z: np.ndarray, mask: np.ndarray, u: np.ndarray, learning: bool):
+    """One LSTM over ``z`` (time, page, 4 x state), with what its gradient needs if it is ``learning``."""
     h = c = np.zeros((z.shape[1], STATE), np.float32)
     out = np.zeros((*z.shape[:2], STATE), np.float32)
     kept = []
@@ -131,7 +142,8 @@ def _run(z: np.ndarray, mask: np.ndarray, u: np.ndarray):
         tc = np.tanh(c)
         h = o * tc * mask[t]
         out[t] = h
-        kept.append((*before, i, f, o, g, tc))
+        if learning:
+            kept.append((*before, i, f, o, g, tc))
     return out, kept
 
 
@@ -164,8 +176,8 @@ class Labeller:
         for k, x in enumerate(pages):
             mask[: len(x), k] = 1
             z[0, : len(x), k], z[1, : len(x), k] = x @ wf, x @ wb
-        ahead, kept_f = _run(z[0], mask, uf)
-        behind, kept_b = _run(z[1, ::-1], mask[::-1], ub)
+        ahead, kept_f = _run(z[0], mask, uf, grads is not None)
+        behind, kept_b = _run(z[1, ::-1], mask[::-1], ub, grads is not None)
         both = np.concatenate([ahead, behind[::-1]], 2)
         out = (both @ v + bias)[..., 0]
         if grads is None:
@@ -206,20 +218,43 @@ def made_page(texts: list[str], rng: np.random.Generator) -> str:
     def prose(most: int) -> str:
         return "".join(f"<p>{words(int(rng.integers(2, 120)))}</p>" for _ in range(int(rng.integers(1, most))))
 
+    def several(tag: str, longest: int) -> str:
+        return "".join(f"<{tag}>{words(int(rng.integers(1, longest)))}</{tag}>" for _ in range(int(rng.integers(1, 8))))
+
+    def piece() -> str:
+        """Anything but a paragraph that articles hold."""
+        rows = "".join(f"<tr>{several(pick(('td', 'td', 'th')), 8)}</tr>" for _ in range(int(rng.integers(1, 6))))
+        return pick(
+            (
+                f"<ul>{several('li', 30)}</ul>", f"<ol>{several('li', 30)}</ol>", f"<ul><li>{prose(3)}</li></ul>", f"<table>{rows}</table>",
+                f"<blockquote>{words(30)}</blockquote>", f"<blockquote>{prose(3)}</blockquote>", f"<pre>{words(20)}</pre>",
+                f"<figure><img src=x><figcaption>{words(9)}</figcaption></figure>", f"<dl><dt>{words(2)}</dt><dd>{words(15)}</dd></dl>",
+                f"<{(h := pick(('h2', 'h3', 'h4', 'h5')))}>{words(4)}</{h}>", f"<div>{words(40)}</div>", f"<section>{prose(4)}</section>",
+            )
+        )
+
+    def story(most: int) -> str:
+        """Paragraphs, in many pages with other pieces between them, all marked as main text."""
+        mixed = rng.random() < 0.6
+        pieces = [piece() if mixed and rng.random() < 0.4 else prose(3) for _ in range(int(rng.integers(1, most)))]
+        return "".join(re.sub(r"<(\w+)", r"<\1 data-main", p, count=1) if not p.startswith("<p>") else p.replace("<p>", "<p data-main>") for p in pieces)
+
     def part(kind: str) -> str:
         tag = pick(AROUND[kind])
         links = "<ul>" + "".join(f"<li><a href=#>{words(int(rng.integers(1, 4)))}</a></li>" for _ in range(int(rng.integers(2, 9)))) + "</ul>"
         plain = words(int(rng.integers(1, 40)))
-        inside = {"menu": links, "comments": prose(5), "side": pick((links, prose(3), f"<h3>{words(3)}</h3>" + links))}
+        inside = {
+            "menu": links,
+            "comments": pick((prose(5), f"<ul>{several('li', 40)}</ul>", prose(3) + piece())),
+            "side": pick((links, prose(3), f"<h3>{words(3)}</h3>" + links, piece())),
+        }
         return f"<{tag}>{inside.get(kind, pick((plain, f'<p>{plain}</p>', f'<p>{plain}</p>' + links)))}</{tag.split()[0]}>"
 
     title = words(int(rng.integers(2, 12)))
     tag = pick(MAIN)
     nested = part("advert") if rng.random() < 0.15 else ""
     # Adverts can stand inside the article, so the mark is on its own elements.
-    body = re.sub(r"<(p|h2|li)>", r"<\1 data-main>", prose(12) + (f"<h2>{words(4)}</h2>" + prose(4) if rng.random() < 0.3 else ""))
-    rest = re.sub(r"<(p|h2|li)>", r"<\1 data-main>", prose(4))
-    main = f"<{tag}><h1 data-main>{title}</h1>{body}{nested}{rest if nested else ''}</{tag.split()[0]}>"
+    main = f"<{tag}><h1 data-main>{title}</h1>{story(9)}{nested}{story(4) if nested else ''}</{tag.split()[0]}>"
     above = [part(k) for k in ("head", "notice", "menu", "advert", "form", "side") if rng.random() < 0.45]
     below = [part(k) for k in ("comments", "side", "advert", "form", "notice", "foot") if rng.random() < 0.45]
     page = "".join([*above, main, *below])
@@ -238,7 +273,7 @@ def sample_blocks(pages: DataFrame, most: int) -> list[str]:
     return [t for r in chosen for _, t, _ in page_blocks(r["h"])]
 
 
-def train(texts: list[str], *, pages: int = 640, epochs: int = 6, seed: int = 3) -> Labeller:
+def train(texts: list[str], *, pages: int = 1000, epochs: int = 8, seed: int = 3) -> Labeller:
     """Fit the labeller by Adam on ``pages`` made pages. The same texts give the same weights."""
     rng = np.random.default_rng(seed)
     made = [page_blocks(made_page(texts or ["no text"], rng)) for _ in range(pages)]
@@ -261,7 +296,18 @@ def train(texts: list[str], *, pages: int = 640, epochs: int = 6, seed: int = 3)
     return Labeller([a.astype(np.float32) for a in w])
 
 
-def main_text(pages: DataFrame, labeller: Labeller, together: int = 64) -> DataFrame:
+def _together(sizes: list[int], pages: int = 64, blocks: int = 20_000) -> Iterator[slice]:
+    """Groups of neighbouring pages, by ascending number of blocks, that stay small when all are as long as the last; a longer page is alone."""
+    lo = 0
+    for i, size in enumerate(sizes):
+        if i > lo and (i - lo == pages or size * (i - lo + 1) > blocks):
+            yield slice(lo, i)
+            lo = i
+    if sizes:
+        yield slice(lo, len(sizes))
+
+
+def main_text(pages: DataFrame, labeller: Labeller) -> DataFrame:
     """``pages`` with the column ``text``: the blocks of ``html`` labelled as main text, in page order, joined by spaces.
 
     Character references are decoded and white space inside a block is one space. Null, empty and text-free pages give an
@@ -274,8 +320,8 @@ def main_text(pages: DataFrame, labeller: Labeller, together: int = 64) -> DataF
         for at in range(0, len(html), 512):
             blocks = {i: b for i in range(at, min(at + 512, len(html))) if (b := page_blocks(html.iloc[i]))}
             order = sorted(blocks, key=lambda i: len(blocks[i]))
-            for lo in range(0, len(order), together):
-                some = order[lo : lo + together]
+            for group in _together([len(blocks[i]) for i in order]):
+                some = order[group]
                 scores = labeller.scores([block_vectors(blocks[i]) for i in some])
                 for k, i in enumerate(some):
                     out[i] = " ".join(b[1] for b, s in zip(blocks[i], scores[:, k]) if s > 0)
