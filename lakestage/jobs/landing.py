@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestage.functions.names import col
+from lakestage.jobs.records import proper_client
 from lakestage.layout import KNOWN_COLUMNS, MISSING_TOKENS
 from lakestage.operators.columns import unpivot_text
 from lakestage.operators.infer import inferred_types, typed_scan
@@ -353,6 +354,25 @@ def load_reconciliation(zone: LandingZone, file_loads: DataFrame, load_log: Data
     )
 
 
+def client_file_index(zone: LandingZone, folder: str) -> DataFrame:
+    """Write to ``folder``, and return, which files hold how many records of each client: ``client_id``, ``path``, ``records``.
+
+    Records without a proper client id are in no entry. The index is sorted by client, so a lookup reads a small part of it.
+    """
+    records = zone.records(with_source=True).where(proper_client())
+    index = records.groupBy(F.trim("client_id").alias("client_id"), zone.rel(F.col(SOURCE_FILE)).alias("path")).agg(F.count("*").alias("records"))
+    index.repartitionByRange("client_id").sortWithinPartitions("client_id").write.parquet(folder)
+    return zone.spark.read.parquet(folder)
+
+
+def client_records(zone: LandingZone, index: DataFrame, client_id: str) -> DataFrame:
+    """All records of one client, with their file in ``_source_file``; only the files that ``index`` lists for the client are read."""
+    listed = index.where(F.col("client_id") == client_id).select(F.col("path").alias("rel"))
+    files = zone.data_files().withColumn("rel", zone.rel(F.col("path"))).join(listed, "rel", "left_semi").drop("rel")
+    found = zone.records(with_source=True, files=files, columns=zone.layout())
+    return found.where(F.trim("client_id") == client_id).drop(SCAN_ORDER)
+
+
 def bronze_union_landing(bronze: DataFrame, zone: LandingZone) -> DataFrame:
     """The bronze export and the merged landing records stacked by name into one table."""
     return union_by_name(bronze, zone.records())

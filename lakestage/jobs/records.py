@@ -34,6 +34,12 @@ def current_rows(records: DataFrame) -> DataFrame:
     return records.join(latest, same, "left_semi")
 
 
+def proper_client() -> Column:
+    """Whether ``client_id`` names one client: nine digits, outer spaces aside, and not the placeholder."""
+    client = F.trim("client_id")
+    return client.rlike(r"^[0-9]{9}\z") & (client != PLACEHOLDER_CLIENT_ID)
+
+
 def dose_history(records: DataFrame) -> DataFrame:
     """Every client's completed doses per vaccine: ``client_id``, ``vaccine_code``, ``doses``, ``dose_dates``.
 
@@ -45,8 +51,7 @@ def dose_history(records: DataFrame) -> DataFrame:
         records.select(*VERSION_KEYS, "client_id", "vaccine_code", "administration_date", "status")
     ).where(
         (F.lower(F.trim("status")) == "completed")
-        & client.rlike(r"^[0-9]{9}\z")
-        & (client != PLACEHOLDER_CLIENT_ID)
+        & proper_client()
         & F.col("vaccine_code").isNotNull()
     )
     dated = doses.select(client.alias("client_id"), "vaccine_code", parse_dose_date(F.col("administration_date")).alias("day"))

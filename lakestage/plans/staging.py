@@ -8,7 +8,8 @@ past the scan.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from lakestage.functions.text import full_name, postal_address
 from lakestage.layout import ADDRESS, DROP_COLUMNS, FULL_NAME
 from lakestage.operators.columns import derive_columns, drop_columns
-from lakestage.sources.lake import Lake
+from lakestage.sources.lake import DatasetReadError, Lake
 
 LOG = logging.getLogger(__name__)
 
@@ -63,6 +64,19 @@ class StagingReport:
     preview: list
 
 
+@contextmanager
+def reading(domain: str, dataset: str) -> Iterator[None]:
+    """Name the dataset in errors that its files cause once they are scanned, which may be as late as during a write."""
+    try:
+        yield
+    except DatasetReadError:
+        raise
+    except Exception as e:
+        if any(condition in str(e) for condition in ("FAILED_READ_FILE", "MALFORMED_RECORD_IN_PARSING")):
+            raise DatasetReadError(f"cannot read dataset {domain}/{dataset}: {e}") from e
+        raise
+
+
 def stage_dataset(
     lake: Lake,
     source: tuple[str, str],
@@ -80,15 +94,16 @@ def stage_dataset(
     Reports a preview and the input row count. The count is observed while the write streams the
     rows, so the input is scanned once; the job fails if fewer or more rows were written than read.
     """
-    df = lake.read_dataset(*source, types=types)
-    preview = df.limit(preview_rows).collect() if preview_rows else []
-    LOG.info("previewed %d rows of columns %s", len(preview), df.columns)  # values may identify people
-    seen = Observation("staging_input")
-    counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    staged = stage(counted, recipe)
-    written = lake.write_dataset(
-        staged, *target, full_reload=full_reload, single_file=single_file, user=user
-    )
+    with reading(*source):
+        df = lake.read_dataset(*source, types=types)
+        preview = df.limit(preview_rows).collect() if preview_rows else []
+        LOG.info("previewed %d rows of columns %s", len(preview), df.columns)  # values may identify people
+        seen = Observation("staging_input")
+        counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        staged = stage(counted, recipe)
+        written = lake.write_dataset(
+            staged, *target, full_reload=full_reload, single_file=single_file, user=user
+        )
     rows_in = int(seen.get["rows"])
     LOG.info("input total record count %d", rows_in)
     if rows_in != written:

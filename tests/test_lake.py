@@ -213,3 +213,19 @@ def test_codes_with_a_line_break_are_not_clean(spark):
     from lakestage.operators.infer import INTEGER_TEXT
 
     assert spark.createDataFrame([("12\n",)], "c string").where(f"c rlike r'{INTEGER_TEXT}'").count() == 0
+
+
+def test_damaged_file_names_its_dataset(spark, scratch):
+    import gzip
+    import os
+
+    from lakestage.plans.staging import Recipe, stage_dataset
+
+    # A made-up compressed file that ends in the middle: its header can be read, its last records cannot.
+    os.makedirs(f"{scratch}/in/bronze/damaged")
+    whole = gzip.compress(("k,v\n" + "".join(f"{i},{i * 7919 % 10007}\n" for i in range(200_000))).encode())
+    with open(f"{scratch}/in/bronze/damaged/a.csv.gz", "wb") as f:
+        f.write(whole[: len(whole) // 2])
+    lake = Lake(spark, f"{scratch}/in", f"{scratch}/out")
+    with pytest.raises(DatasetReadError, match="cannot read dataset bronze/damaged"):
+        stage_dataset(lake, ("bronze", "damaged"), ("silver", "x"), Recipe(derive=dict))

@@ -5,6 +5,7 @@ import pytest
 from lakestage.jobs import bronze as B
 from lakestage.jobs import people as P
 from lakestage.jobs import records as R
+from lakestage.jobs import reports as RP
 
 from helpers import bag, duck
 
@@ -26,6 +27,8 @@ CASES = [
     (B.dedupe_exact_rows, B.DEDUPE_EXACT_ROWS_SQL),
     (R.client_dose_history, R.CLIENT_DOSE_HISTORY_SQL),
     (R.vaccination_coverage, R.VACCINATION_COVERAGE_SQL),
+    (RP.fill_address_gaps, RP.FILL_ADDRESS_GAPS_SQL),
+    (RP.reaction_signals, RP.REACTION_SIGNALS_SQL),
     (P.people, P.PEOPLE_SQL),
     (P.people_full_name, P.PEOPLE_FULL_NAME_SQL),
     (P.salary_as_text, P.SALARY_AS_TEXT_SQL),
