@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,3 +117,33 @@ def test_search_equals_brute_force(spark, shard_rows, query_rows):
         want += [(q, k + 1, i, -s) for k, (s, i) in enumerate(best)]
     assert sorted(map(tuple, got)) == sorted(want)
     assert neighbours.top_k(whole.limit(0), lambda i: i % 10 == 0, 7).count() == 0
+
+
+def test_search_with_very_long_vectors(spark):
+    rows = [(i, [10**8 + i, -(10**8) * (i % 3), 7 * i]) for i in range(40)] + [(i, [i, 1, 2]) for i in range(40, 80)]
+    rows += [(90, [2**40, 2**41, 1]), (91, [2**40, -(2**41), 1])]
+    whole = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = neighbours.top_k(whole, lambda i: i % 10 == 0, 5, shard_rows=20).collect()
+    want, limit = [], 2**63 - 1
+    for q, a in rows:
+        if q % 10 == 0:
+            scores = ((i, sum(x * y for x, y in zip(a, b))) for i, b in rows if i != q)
+            best = sorted((-max(-limit, min(limit, s)), i) for i, s in scores)[:5]
+            want += [(q, k + 1, i, -s) for k, (s, i) in enumerate(best)]
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_search_skips_short_vectors(monkeypatch):
+    rng = np.random.default_rng(5)
+    m = (rng.normal(size=(20_000, 16)) * np.geomspace(1, 1000, 20_000)[:, None]).astype(np.int64)
+    vectors = pd.DataFrame({"vec_id": range(len(m)), "vector": list(m)})
+    queries = vectors.iloc[::1000].reset_index(drop=True)
+    queries["least"] = neighbours.least_scores(queries, np.arange(19_000, 20_000), m[19_000:], 10)
+    compared = []
+    exact = neighbours.products
+    monkeypatch.setattr(neighbours, "products", lambda q, v: compared.append(len(q) * len(v)) or exact(q, v))
+    got = neighbours.best_in_shard(queries, vectors, neighbours.Rotation.of(m[19_000:]), 10)
+    assert sum(compared) < 0.25 * len(queries) * len(m)
+    for q, found in got.groupby("query_id"):
+        scores = m @ m[q]
+        assert sorted(zip(-found["score"], found["vec_id"])) == sorted((-int(scores[i]), i) for i in range(len(m)) if i != q)[:10]
