@@ -7,6 +7,7 @@ languages, and a prediction is one table look-up per group and a mean.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,20 +17,30 @@ from pyspark.sql import functions as F
 
 GROUPS = (2, 3, 4)  # bytes per letter group
 BUCKETS_LOG2 = 14
+PIECE = 1 << 18  # bytes of a text whose groups are held at a time
 UNKNOWN = "und"
 _BLANK_NON_LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 
 
-def letter_groups(text: str) -> np.ndarray:
-    """Bucket numbers of all groups of neighbouring bytes in the lower-case text, ASCII non-letters read as spaces."""
+def letter_groups(text: str) -> Iterator[np.ndarray]:
+    """Bucket numbers of all groups of neighbouring bytes in the lower-case text, ASCII non-letters read as spaces, a piece of the text at a time."""
     data = f" {text.lower()} ".encode("utf-8", "surrogatepass").translate(_BLANK_NON_LETTERS)
-    b = np.frombuffer(data, np.uint8).astype(np.uint32)
-    out, value = [], b
-    for n in range(2, max(GROUPS) + 1):
-        value = value[:-1] * np.uint32(257) + b[n - 1 :] if len(b) >= n else value[:0]
-        if n in GROUPS:
-            out.append((value * np.uint32(2654435761) + np.uint32(n * 40503)) >> np.uint32(32 - BUCKETS_LOG2))
-    return np.concatenate(out)
+    for lo in range(0, len(data), PIECE):
+        for n in GROUPS:
+            b = np.frombuffer(data[lo : lo + PIECE + n - 1], np.uint8)
+            value = np.zeros(max(0, len(b) - n + 1), np.uint32)
+            for i in range(n):
+                value = value * np.uint32(257) + b[i : i + len(value)]
+            yield (value * np.uint32(2654435761) + np.uint32(n * 40503)) >> np.uint32(32 - BUCKETS_LOG2)
+
+
+def group_shares(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that the text's letter groups fall into, and the share of groups in each."""
+    counts = np.zeros(1 << BUCKETS_LOG2, np.int64)
+    for groups in letter_groups(text):
+        counts += np.bincount(groups, minlength=len(counts))
+    seen = np.flatnonzero(counts)
+    return seen, counts[seen] / counts.sum()
 
 
 @dataclass
@@ -41,7 +52,8 @@ class LanguageModel:
     threshold: float = 0.0  # below this score a prediction is not to be trusted
 
     def logits(self, text: str) -> np.ndarray:
-        return self.scores[letter_groups(text)].mean(0, dtype=np.float64) + self.bias
+        seen, share = group_shares(text)
+        return share @ self.scores[seen] + self.bias
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and its probability; ``und`` and 0 for a text without letters or a model without languages."""
@@ -71,7 +83,7 @@ def fit(texts: list[str], labels: list[str], *, width: int = 16, epochs: int = 1
     order = rng.permutation(len(texts))
     held = order[: len(order) // 5]
     train = order[len(order) // 5 :]
-    groups = [letter_groups(t) for t in texts]
+    shares = [group_shares(t) for t in texts]
     embed = rng.normal(0, 0.1, (size, width)).astype(np.float32)
     weights = rng.normal(0, 0.1, (width, len(languages))).astype(np.float32)
     bias = np.zeros(len(languages), np.float32)
@@ -79,7 +91,9 @@ def fit(texts: list[str], labels: list[str], *, width: int = 16, epochs: int = 1
         step = rate * (1 - epoch / epochs)
         for at in range(0, len(train), 32):
             rows = train[at : at + 32]
-            share = np.stack([np.bincount(groups[i], minlength=size) / len(groups[i]) for i in rows]).astype(np.float32)
+            share = np.zeros((len(rows), size), np.float32)
+            for row, i in enumerate(rows):
+                share[row, shares[i][0]] = shares[i][1]
             mean = share @ embed
             error = _softmax(mean @ weights + bias)
             error[np.arange(len(rows)), y[rows]] -= 1
@@ -125,7 +139,8 @@ def labelled_excerpts(docs: DataFrame, per_language: int = 1500, length: int = 8
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with a struct column ``language``: ``lang_pred``, ``score`` (0 to 1) and ``trusted``.
 
-    Every text is read whole. Null texts and texts without letters are ``und`` with score 0, not trusted.
+    Every text is read whole. Null texts and texts without letters are ``und`` with score 0, not trusted. Rows stay as they are,
+    repeated ones too, and equal texts get equal results. A column named ``language`` is replaced.
     """
 
     @F.pandas_udf("lang_pred string, score double, trusted boolean")
