@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestage.llm.text import let, whole_text
+from lakestage.llm.text import let, stored, whole_text
 
 FINDINGS = "array<struct<kind:string,rank:int,start:int,end:int>>"
 
@@ -136,9 +136,9 @@ def findings_by_row(versions: DataFrame, ledger: DataFrame, rules: tuple[SecretR
 
     Every row gets the findings of its content: null and empty texts have none, and equal texts the same. Other
     columns stay as they are; a column named ``findings`` is replaced. A content shared by most rows
-    only moves its small findings.
+    only moves its small findings: they are stored first, so that the join knows their size and can split that content's rows.
     """
-    found = current_findings(ledger, rules).select(F.col("blob").alias("_blob"), F.col("findings").alias("_found"))
+    found = stored(current_findings(ledger, rules).select(F.col("blob").alias("_blob"), F.col("findings").alias("_found")), "findings")
     rows = versions.drop("findings").withColumn("_id", blob_id("text"))
     joined = rows.join(found, F.col("_id") == F.col("_blob"), "left")
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
