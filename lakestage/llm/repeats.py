@@ -302,6 +302,8 @@ def repeated_spans(docs: DataFrame, crowd: int = 2000) -> DataFrame:
     across = crossing.select("digest", F.col("at").alias("lo"), (F.col("at") + 1).alias("hi"))
     verdicts = local.unionByName(across).groupBy("digest").agg(F.collect_list(F.struct("lo", "hi")).alias("ranges"))
 
+    # Stored first, so that the join can split the places of a fragment that very many texts share.
+    verdicts = stored(verdicts, "repeat-verdicts")
     places = found.select("digest", "key", "begin").distinct()
     spans = places.join(verdicts, "digest").select("key", "begin", F.explode("ranges").alias("r"))
     span = F.struct((F.col("begin") + F.col("r.lo")).alias("start"), (F.col("begin") + F.col("r.hi") + WIDTH - 1).alias("end"))
