@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakestage.sources.files import filesystem
 
@@ -30,12 +32,12 @@ class Load:
     attempt: str
 
     def entry(self) -> str:
-        return f"{self.number:09d},{'reload' if self.full_reload else 'append'},{quote(self.load_id, safe='')},{self.attempt}"
+        return f"{self.number:09d},{'reload' if self.full_reload else 'append'},{quote(self.load_id, safe='')},{quote(self.attempt, safe='')}"
 
     @staticmethod
     def of(entry: str) -> Load:
         number, kind, load_id, attempt = entry.split(",")
-        return Load(int(number), unquote(load_id), kind == "reload", attempt)
+        return Load(int(number), unquote(load_id), kind == "reload", unquote(attempt))
 
 
 class CommittedDataset:
@@ -74,6 +76,37 @@ class CommittedDataset:
         self._complete(load)
         return True
 
+    def write_loads(self, rows: DataFrame, load_ids: Sequence[str]) -> dict[str, str]:
+        """Write the rows of many loads in one job; the column ``load_id`` tells them apart. Returns each load's attempt.
+
+        However many loads there are, the job is the same. Nothing counts before ``complete_loads``.
+        """
+        batch = uuid.uuid4().hex
+        folder = f"{self.folder}/data/{batch}"
+        numbers = {load_id: number for number, load_id in enumerate(dict.fromkeys(map(str, load_ids)))}
+        numbered = self.spark.createDataFrame(list(numbers.items()), "_load string, _number long")
+        dealt = rows.join(F.broadcast(numbered), F.col("load_id").cast("string") == F.col("_load")).drop("_load")
+        dealt.hint("rebalance", "_number").write.partitionBy("_number").parquet(f"{folder}/rows")
+        rows.limit(0).write.parquet(f"{folder}/none")
+        filesys, inner = filesystem(f"{folder}/rows")
+        filled = {f.base_name for f in filesys.get_file_info(pafs.FileSelector(inner))}
+        return {i: f"{batch}/rows/_number={n}" if f"_number={n}" in filled else f"{batch}/none" for i, n in numbers.items()}
+
+    def complete_loads(self, requests: Sequence[tuple[str, bool]], attempts: Mapping[str, str]) -> list[bool]:
+        """Make written loads count, one after the other. ``requests`` holds load ids and whether they replace the contents.
+
+        Returns for each whether it was added: a load that was completed before, also by an earlier request, adds nothing.
+        """
+        done = self.loads()
+        known, number, added = {load.load_id for load in done}, done[-1].number + 1 if done else 0, []
+        for load_id, full_reload in requests:
+            added.append(str(load_id) not in known)
+            if added[-1]:
+                self._complete(Load(number, str(load_id), full_reload, attempts[str(load_id)]))
+                known.add(str(load_id))
+                number += 1
+        return added
+
     def _complete(self, load: Load) -> None:
         filesys, inner = filesystem(f"{self.folder}/log")
         filesys.create_dir(inner, recursive=True)

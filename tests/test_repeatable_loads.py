@@ -40,6 +40,22 @@ def test_loads_count_once_and_only_when_complete(spark, scratch):
     assert [load.load_id for load in dataset.loads()] == ["a", "b, ü/%", "c", "d"]
 
 
+def test_many_loads_are_written_at_once_and_count_in_turn(spark, scratch):
+    rows = spark.createDataFrame([(1, 10), (1, 10), (2, 20), (3, 30), (9, 90)], "load_id long, id long")
+    dataset = CommittedDataset(spark, scratch)
+    attempts = dataset.write_loads(rows, ["1", "2", "3", "4"])
+    assert dataset.read() is None
+    assert dataset.complete_loads([("1", False), ("1", False), ("4", False), ("2", False)], attempts) == [True, False, True, True]
+    before = dataset.read()
+    assert before.columns == ["load_id", "id"] and ids(before) == [10, 10, 20]
+    with pytest.raises(InterruptedError):
+        Dying(spark, scratch).complete_loads([("2", False), ("3", True)], attempts)
+    assert ids(dataset.read()) == [10, 10, 20]
+    assert dataset.complete_loads([("3", True), ("1", False)], attempts) == [True, False]
+    assert ids(dataset.read()) == [30] and ids(before) == [10, 10, 20]
+    assert not dataset.load(rows, "3") and dataset.load(rows.where("id = 90"), "5") and ids(dataset.read()) == [30, 90]
+
+
 def test_mirror_follows_its_folder(spark, scratch):
     folder = Path(scratch) / "zone" / "bronzehealth" / "immunization"
     (folder / "l1").mkdir(parents=True)
