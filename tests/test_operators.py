@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lakestage.operators.dedupe import dedupe_exact, split_repeated
 from lakestage.operators.indexing import with_row_index
 from lakestage.operators.infer import infer_types, apply_types
 from lakestage.operators.union import union_by_name
@@ -53,7 +54,6 @@ def test_one_bucket_is_written_by_several_tasks(spark, scratch):
     assert len(files) > 1 and read_merged(spark, scratch).count() == 200_000
 
 
-def test_merge_latest_is_idempotent_and_keeps_newest(spark, scratch):
     import datetime as dt
 
     t = lambda d: dt.datetime(2025, 1, d)
@@ -136,3 +136,13 @@ def test_prefix_sum_and_file_row_index(spark):
     out = with_file_row_index(spark.createDataFrame(rows, "f string, pos long"), "f", "pos").collect()
     order = sorted(rows, key=lambda r: (r[0].encode(), r[1]))
     assert sorted((r["row_index"], r["f"], r["pos"]) for r in out) == [(i, f, p) for i, (f, p) in enumerate(order)]
+
+
+def test_only_rows_with_repeated_keys_are_set_aside(spark):
+    rows = [(i, "x") for i in range(2000)] + [(7, "y"), (None, "y"), (None, "y"), (8, "x")]
+    df = spark.createDataFrame(rows, "k long, v string").repartition(3)
+    single, repeated = split_repeated(df, ["k"])
+    aside = [r["k"] for r in repeated.collect()]
+    assert {None, 7, 8} <= set(aside) and len(aside) < 50
+    assert sorted(map(str, single.union(repeated).collect())) == sorted(map(str, df.collect()))
+    assert sorted(map(str, dedupe_exact(df).collect())) == sorted(map(str, {*df.collect()}))
