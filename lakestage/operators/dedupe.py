@@ -52,8 +52,9 @@ def latest_version(
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = df.columns
+    single, repeated = split_repeated(df, keys)
     rank = F.struct(F.col(order), F.col(tie_breaker)) if tie_breaker else F.col(order)
-    picked = df.groupBy(*[col(k) for k in keys]).agg(
+    picked = repeated.groupBy(*[col(k) for k in keys]).agg(
         F.max_by(F.struct(*[col(c) for c in cols]), rank).alias("_row")
     )
-    return picked.select(*[F.col("_row")[c].alias(c) for c in cols])
+    return single.union(picked.select(*[F.col("_row")[c].alias(c) for c in cols]))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lakestage.operators.dedupe import dedupe_exact, split_repeated
+from lakestage.operators.dedupe import dedupe_exact, latest_version, split_repeated
 from lakestage.operators.indexing import with_row_index
 from lakestage.operators.infer import infer_types, apply_types
 from lakestage.operators.union import union_by_name
@@ -54,6 +54,7 @@ def test_one_bucket_is_written_by_several_tasks(spark, scratch):
     assert len(files) > 1 and read_merged(spark, scratch).count() == 200_000
 
 
+def test_merge_latest_is_idempotent_and_keeps_newest(spark, scratch):
     import datetime as dt
 
     t = lambda d: dt.datetime(2025, 1, d)
@@ -146,3 +147,5 @@ def test_only_rows_with_repeated_keys_are_set_aside(spark):
     assert {None, 7, 8} <= set(aside) and len(aside) < 50
     assert sorted(map(str, single.union(repeated).collect())) == sorted(map(str, df.collect()))
     assert sorted(map(str, dedupe_exact(df).collect())) == sorted(map(str, {*df.collect()}))
+    newest = {r["k"]: r["v"] for r in latest_version(df, "k", "v").collect()}
+    assert len(newest) == latest_version(df, "k", "v").count() == 2001 and newest[7] == newest[None] == "y" and newest[8] == "x"
