@@ -17,6 +17,7 @@ from lakestage.functions.dates import parse_dose_date
 from lakestage.functions.names import col
 from lakestage.jobs import table
 from lakestage.layout import PLACEHOLDER_CLIENT_ID
+from lakestage.operators.dedupe import split_repeated
 from lakestage.session import fresh_dir
 
 VERSION_KEYS = ["immunization_id", "ingested_at"]
@@ -91,7 +92,8 @@ def change_log(records: DataFrame) -> DataFrame:
     A version is one ingestion instant of a record. Where its rows disagree, a column's greatest value counts.
     """
     values = [c for c in records.columns if c not in VERSION_KEYS]
-    versions = records.groupBy(*VERSION_KEYS).agg(F.struct(*[F.max(col(c)).cast("string").alias(c) for c in values]).alias("now"))
+    _, repeated = split_repeated(records, ["immunization_id"])  # a record with one row has no changes
+    versions = repeated.groupBy(*VERSION_KEYS).agg(F.struct(*[F.max(col(c)).cast("string").alias(c) for c in values]).alias("now"))
     before = (
         "lag(now) over (partition by immunization_id order by ingested_at)"  # one row per version, not per repeated row
     )
