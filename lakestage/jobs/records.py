@@ -25,14 +25,17 @@ OLDEST_EXACT_AGE = 90  # ages above it are released as this one
 FEWEST_CLIENTS_PER_AREA = 5  # ZIP areas with fewer clients are released as "000"
 
 
-def current_rows(records: DataFrame) -> DataFrame:
-    """The rows of each record's latest ingestion, ties included.
+def current_rows(records: DataFrame, *, distinct: bool = False) -> DataFrame:
+    """The rows of each record's latest ingestion, ties included; with ``distinct``, fully identical ones once.
 
-    The latest instants are a small aggregate, so a record with very many versions is never gathered in one task.
+    Only rows of records with several rows are compared. The latest instants are a small aggregate, so a record with very many
+    versions is never gathered in one task.
     """
-    latest = records.groupBy(F.col("immunization_id").alias("_id")).agg(F.max("ingested_at").alias("_latest"))
+    single, repeated = split_repeated(records.where("immunization_id is not null and ingested_at is not null"), ["immunization_id"])
+    latest = repeated.groupBy(F.col("immunization_id").alias("_id")).agg(F.max("ingested_at").alias("_latest"))
     same = (F.col("immunization_id") == F.col("_id")) & (F.col("ingested_at") == F.col("_latest"))
-    return records.join(latest, same, "left_semi")
+    current = repeated.join(latest, same, "left_semi")
+    return single.union(current.dropDuplicates() if distinct else current)
 
 
 def proper_client() -> Column:
