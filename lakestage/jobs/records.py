@@ -136,7 +136,7 @@ def deidentified(records: DataFrame, secret: bytes) -> DataFrame:
 
     Ages above 90 read 90. ZIP areas of three digits with fewer than five clients read ``000``.
     """
-    rows = current_rows(records.dropDuplicates())
+    rows = current_rows(records, distinct=True)
     client = F.trim("client_id")
     zip_code = F.col("zip_code")
     coarse = rows.select(

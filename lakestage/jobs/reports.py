@@ -93,7 +93,7 @@ def fill_address_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def completed_rows(records: DataFrame) -> DataFrame:
     """The current rows of completed doses, fully identical ones once."""
-    return current_rows(records).where(F.lower(F.trim("status")) == "completed").distinct()
+    return current_rows(records, distinct=True).where(F.lower(F.trim("status")) == "completed")
 
 
 def reaction_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
