@@ -137,6 +137,16 @@ def same_person(a: Callable[[str], Column], b: Callable[[str], Column]) -> Colum
     )
 
 
+def meetings(profiles: DataFrame) -> DataFrame:
+    """Pairs ``client_id`` and ``other_id`` (the smaller) of profiles that share a block, each once.
+
+    A profile has dozens of block keys, so only its id goes with each of them; its details are looked up for the pairs.
+    """
+    blocked = profiles.select("id", F.explode(_block_keys()).alias("key"))
+    met = blocked.alias("a").join(blocked.alias("b"), F.expr("a.key = b.key and a.id > b.id"))
+    return met.select(F.col("a.id").alias("client_id"), F.col("b.id").alias("other_id")).distinct()
+
+
 def near_duplicates(registry: DataFrame) -> DataFrame:
     """Links ``client_id`` and ``other_id`` (the smaller) between registrations that probably denote one person.
 
@@ -157,12 +167,9 @@ def near_duplicates(registry: DataFrame) -> DataFrame:
     copies = (
         telling_people.alias("m").join(profiles.alias("p"), same).where("m.client_id > p.id").select("m.client_id", F.col("p.id").alias("other_id"))
     )
-    blocked = profiles.select("*", F.explode(_block_keys()).alias("key"))
     a, b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
-    close = (
-        blocked.alias("a").join(blocked.alias("b"), (a("key") == b("key")) & (a("id") > b("id")) & same_person(a, b))
-        .select(a("id").alias("client_id"), b("id").alias("other_id")).distinct()
-    )
+    close = meetings(profiles).join(profiles.alias("a"), F.col("client_id") == a("id")).join(profiles.alias("b"), F.col("other_id") == b("id"))
+    close = close.where(same_person(a, b)).select("client_id", "other_id")
     return copies.union(close)
 
 
