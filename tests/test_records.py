@@ -70,6 +70,15 @@ def test_every_pair_of_one_person_is_compared(spark):
     assert sorted(tuple(r) for r in links) == [(i + 1, i) for i in range(1, 10, 2)]
 
 
+def test_blocks_carry_ids_only(spark):
+    # Made-up profiles: the first two share a birth date and nearly a first name.
+    rows = [(1, "anna", "lee", "1990-01-01", None, None), (2, "ana", "ray", "1990-01-01", None, None), (3, "bo", "lee", "1990-01-01", None, None)]
+    met = identity.meetings(spark.createDataFrame(rows, "id long, first string, last string, birth string, street string, phone string"))
+    assert [tuple(r) for r in met.collect()] == [(2, 1)]
+    plan = met._jdf.queryExecution().optimizedPlan().toString()
+    assert all("last" not in line for line in plan.splitlines() if "Join" in line)
+
+
 def test_every_registration_is_in_one_person(spark, data_dir):
     people = identity.merge_client_registrations(spark, f"{data_dir}/sf0.01").collect()
     ids = [i for p in people for i in p["client_ids"]]
