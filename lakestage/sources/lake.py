@@ -47,13 +47,15 @@ def _norm(path: str) -> str:
 class Lake:
     """Datasets under a read root and a write root.
 
-    ``write_root`` defaults to ``read_root`` so that a written dataset can be read back.
+    ``write_root`` defaults to ``read_root`` so that a written dataset can be read back. ``compression`` (such as ``gzip``)
+    applies to the files of datasets written in parallel; ``merge_schema`` and ``row_index`` need uncompressed ones.
     """
 
-    def __init__(self, spark: SparkSession, read_root: str, write_root: str | None = None):
+    def __init__(self, spark: SparkSession, read_root: str, write_root: str | None = None, *, compression: str | None = None):
         self.spark = spark
         self.read_root = read_root.rstrip("/")
         self.write_root = (write_root or read_root).rstrip("/")
+        self.compression = compression
 
     def path(self, domain: str, dataset: str, *, write: bool = False) -> str:
         root = self.write_root if write else self.read_root
@@ -123,6 +125,8 @@ class Lake:
             files = find_data_files(self.spark, folder).checkpoint()
         except AnalysisException as e:
             raise DatasetReadError(f"cannot read dataset {domain}/{dataset}: {e}") from e
+        if not files.where(F.lower("path").rlike(r"\.(gz|bz2|lz4|snappy|deflate|zst)$")).isEmpty():
+            raise DatasetReadError(f"cannot merge the headers of dataset {domain}/{dataset}: it has compressed files")
         if row_index:
             return read_files_indexed(self.spark, files, folder, row_index)
         return read_files_merged(self.spark, files, folder)
@@ -168,6 +172,8 @@ class Lake:
             writer = counted.write.mode("overwrite" if full_reload else "append").options(**CSV_WRITE_OPTIONS)
             if max_records_per_file and not single_file:
                 writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
+            if self.compression and not single_file:
+                writer = writer.option("compression", self.compression)
             writer.csv(target)
         except Exception as e:
             raise DatasetWriteError(f"cannot write dataset {domain}/{dataset}: {e}") from e

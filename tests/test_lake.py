@@ -229,3 +229,15 @@ def test_damaged_file_names_its_dataset(spark, scratch):
     lake = Lake(spark, f"{scratch}/in", f"{scratch}/out")
     with pytest.raises(DatasetReadError, match="cannot read dataset bronze/damaged"):
         stage_dataset(lake, ("bronze", "damaged"), ("silver", "x"), Recipe(derive=dict))
+
+
+def test_compressed_datasets_read_back(spark, scratch):
+    rows = spark.createDataFrame([(1, 'a "b",\nc'), (2, None), (3, " d ")], "id int, v string").repartition(2)
+    lake = Lake(spark, scratch, compression="gzip")
+    assert lake.write_dataset(rows, "d", "packed") == 3
+    names = lake.list_dataset_files("d", "packed").where("path not like '%_SUCCESS'").collect()
+    assert names and all(r["path"].endswith(".csv.gz") for r in names if "/." not in r["path"])
+    back = lake.read_dataset("d", "packed", types={"id": "int"})
+    assert sorted(map(tuple, back.collect())) == [(1, 'a "b",\nc'), (2, None), (3, " d ")]
+    with pytest.raises(DatasetReadError, match="compressed"):
+        lake.read_dataset("d", "packed", merge_schema=True)
