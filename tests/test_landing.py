@@ -3,11 +3,13 @@
 from collections import Counter
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from lakestage.jobs import landing as L
 from lakestage.layout import KNOWN_COLUMNS, MISSING_TOKENS
+from lakestage.sources.landing import file_headers
 
 import landing_reference as R
 from helpers import bag
@@ -310,3 +312,22 @@ def test_row_index_survives_other_file_packing(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted((r["row_index"], int(r["status"])) for r in got) == [(n, n) for n in range(200)]
+
+
+def test_python_holds_few_headers_at_once(tmp_path):
+    for i in range(450):
+        (tmp_path / f"{i}.csv").write_text("a,b\n1,2\n")
+    paths = pd.DataFrame({"path": [f"file:{tmp_path}/{i}.csv" for i in range(450)]})
+
+    class Files:
+        """Runs the function of a Python stage on one batch of paths."""
+
+        def select(self, _):
+            return self
+
+        def mapInPandas(self, function, _):
+            return list(function(iter([paths])))
+
+    found = file_headers(Files(), str(tmp_path))
+    assert [len(f) for f in found] == [200, 200, 50]
+    assert list(pd.concat(found)["path"]) == list(paths["path"])
