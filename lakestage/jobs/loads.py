@@ -67,7 +67,8 @@ def single_file_write(lake: Lake, staged: DataFrame, target: tuple[str, str]) ->
     lake.write_dataset(staged, *target, single_file=True)
     listing = list_files(lake.spark, lake.path(*target, write=True))
     n_files = listing.where(~is_hidden_name(F.col("path"))).count()
-    return read_back(lake, *target).agg(
+    # Files are read by their own headers here, which cuts a large one into many tasks.
+    return Lake(lake.spark, lake.write_root).read_dataset(*target, merge_schema=True).agg(
         F.lit(n_files).cast("long").alias("files"), F.count(F.lit(1)).alias("rows")
     )
 

@@ -8,16 +8,19 @@ from __future__ import annotations
 
 import logging
 import posixpath
+import uuid
 from urllib.parse import unquote
 from collections.abc import Mapping
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from lakestage.session import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
-from lakestage.sources.files import list_files
+from lakestage.session import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, fresh_dir
+from lakestage.sources.files import filesystem, list_files
+from lakestage.sources.single import can_fill, join_files
 
 LOG = logging.getLogger(__name__)
 
@@ -152,8 +155,9 @@ class Lake:
 
         An append keeps earlier loads; a full reload replaces the dataset's files. A full reload whose
         input is read from the target itself is refused before anything is deleted, because Spark
-        would remove the files and then fail to read them. ``single_file`` shuffles all rows into one
-        task to produce one file; the work before the shuffle stays parallel. Appends are not
+        would remove the files and then fail to read them. ``single_file`` produces one file: many tasks
+        write the rows to the work folder and join them there, or one task writes them all where files
+        can only be written from front to end (object stores, HDFS). Appends are not
         idempotent and overwrites are not atomic: a job that must survive retries writes through the
         streaming stager instead. Catalog tables over the dataset are refreshed after the write.
 
@@ -164,17 +168,22 @@ class Lake:
         target = self.path(domain, dataset, write=True)
         if full_reload:
             self.check_not_self_overwrite(df, target)
-        if single_file:
+        joined = single_file and can_fill(target)
+        if single_file and not joined:
             df = df.repartition(1)
         obs = Observation(f"write_{domain}_{dataset}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        mode = "overwrite" if full_reload else "append"
         try:
-            writer = counted.write.mode("overwrite" if full_reload else "append").options(**CSV_WRITE_OPTIONS)
-            if max_records_per_file and not single_file:
-                writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
-            if self.compression and not single_file:
-                writer = writer.option("compression", self.compression)
-            writer.csv(target)
+            if joined:
+                self._write_joined(counted, target, mode)
+            else:
+                writer = counted.write.mode(mode).options(**CSV_WRITE_OPTIONS)
+                if max_records_per_file and not single_file:
+                    writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
+                if self.compression and not single_file:
+                    writer = writer.option("compression", self.compression)
+                writer.csv(target)
         except Exception as e:
             raise DatasetWriteError(f"cannot write dataset {domain}/{dataset}: {e}") from e
         rows = obs.get["rows"]
@@ -182,6 +191,24 @@ class Lake:
         self.refresh(domain, dataset, target)
         return int(rows)
 
+    def _write_joined(self, df: DataFrame, target: str, mode: str) -> None:
+        """Write ``df`` as one file of the folder ``target``, by many tasks. Readers see the file once it is complete."""
+        work = fresh_dir(self.spark, "single-file")
+        self.spark.createDataFrame([], df.schema).write.options(**CSV_WRITE_OPTIONS).csv(f"{work}/header")
+        df.write.options(**dict(CSV_WRITE_OPTIONS, header="false")).csv(f"{work}/rows")
+        parts = []
+        for folder in (f"{work}/header", f"{work}/rows"):
+            filesys, inner = filesystem(folder)
+            found = [f for f in filesys.get_file_info(pafs.FileSelector(inner)) if f.base_name.startswith("part-")]
+            parts += sorted((f.path, f.size) for f in found)
+        # A partitioned write without rows makes the folder, or empties it, and adds no data file.
+        nothing = self.spark.createDataFrame([], "value string, part string")
+        nothing.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("part").text(target)
+        filesys, inner = filesystem(target)
+        name = f"part-00000-{uuid.uuid4()}.csv"
+        join_files(self.spark, parts, f"{inner}/_{name}")
+        filesys.move(f"{inner}/_{name}", f"{inner}/{name}")
+
     def refresh(self, domain: str, dataset: str, location: str) -> None:
         """Drop cached file listings of the dataset so catalog tables over it see the new files."""
         self.spark.catalog.refreshByPath(location)

@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import bag
 from lakestage.jobs import loads as J
 from lakestage.plans.staging import STAGED_TYPES, stage_dataset
+from lakestage.sources import lake as lake_module
+from lakestage.sources import single
 from lakestage.sources.lake import DatasetReadError, Lake, SelfOverwriteError
 from lakestage.session import CSV_WRITE_OPTIONS
 
@@ -55,6 +58,28 @@ def test_single_file_write(spark, scratch):
     assert (out["files"], out["rows"]) == (1, 3)
 
 
+def test_single_file_is_filled_by_many_tasks(spark, scratch, monkeypatch):
+    ranges = []
+    monkeypatch.setattr(single, "RANGE_BYTES", 10_000)
+    monkeypatch.setattr(lake_module, "join_files", lambda *args: ranges.append(single.join_files(*args)))
+    lake = Lake(spark, scratch)
+    rows = spark.range(0, 3000, 1, 6).select(F.col("id").cast("string"), F.lit('a "b",\nc').alias("text"))
+    assert lake.write_dataset(rows, "d", "one", single_file=True) == 3000
+    assert lake.write_dataset(rows.where("id > 4"), "d", "one", single_file=True, full_reload=True) == 2995
+    assert all(n > 3 for n in ranges) and len(ranges) == 2
+    files = [r["path"] for r in lake.list_dataset_files("d", "one").collect() if r["path"].endswith(".csv")]
+    assert len(files) == 1
+    assert [tuple(r) for r in lake.read_dataset("d", "one").collect()] == [(str(i), 'a "b",\nc') for i in range(5, 3000)]
+
+
+def test_single_file_is_added_to_earlier_loads(spark, scratch):
+    lake = Lake(spark, scratch)
+    lake.write_dataset(tricky(spark), "d", "more")
+    assert lake.write_dataset(tricky(spark).where("false"), "d", "more", single_file=True) == 0
+    assert lake.write_dataset(tricky(spark), "d", "more", single_file=True) == 3
+    assert bag(lake.read_dataset("d", "more").collect()) == bag(TRICKY * 2)
+
+
 def test_zero_row_table_writes_header(spark, scratch):
     lake = Lake(spark, scratch)
     lake.write_dataset(tricky(spark).where("false"), "d", "empty")
