@@ -137,13 +137,32 @@ def same_person(a: Callable[[str], Column], b: Callable[[str], Column]) -> Colum
     )
 
 
-def meetings(profiles: DataFrame) -> DataFrame:
+LETTER_BITS = 24  # of a block code; the other 40 bits hash the block key, and the few keys that share a hash only cost a comparison
+
+
+def _letters(name: str) -> Column:
+    """Which letters the name holds, as bits; 0 if it is null. One slip changes two of them at most."""
+    bits = F.expr(f"aggregate(split({name}, ''), 0L, (seen, letter) -> seen | shiftleft(1L, ascii(letter) % {LETTER_BITS}))")
+    return F.coalesce(bits, F.lit(0))
+
+
+def meetings(profiles: DataFrame, *, alike: bool = False) -> DataFrame:
     """Pairs ``client_id`` and ``other_id`` (the smaller) of profiles that share a block, each once.
 
     A profile has dozens of block keys, so only its id goes with each of them; its details are looked up for the pairs.
+    Pairs with one birth date and first name grow with the square of the registrations. ``alike`` leaves out those whose last
+    names are known and differ in more letters than one slip changes. These letters are part of a key's code, so they take no room.
     """
-    blocked = profiles.select("id", F.explode(_block_keys()).alias("key"))
-    met = blocked.alias("a").join(blocked.alias("b"), F.expr("a.key = b.key and a.id > b.id"))
+    letters_of = (1 << LETTER_BITS) - 1
+    code = F.col("key").bitwiseAND(F.lit(~letters_of)).bitwiseOR(F.col("letters"))
+    keyed = profiles.select("id", _letters("last").alias("letters"), F.explode(_block_keys()).alias("key"))
+    blocked = keyed.select("id", code.alias("code"))
+    block = lambda side: F.shiftright(f"{side}.code", LETTER_BITS)
+    letters = lambda side: F.col(f"{side}.code").bitwiseAND(F.lit(letters_of))
+    close = (letters("a") == 0) | (letters("b") == 0) | (F.bit_count(letters("a").bitwiseXOR(letters("b"))) <= 2)
+    together = (block("a") == block("b")) & (F.col("a.id") > F.col("b.id"))
+    others = blocked.alias("b").hint("merge")  # Spark takes the keys for as few as the profiles and would broadcast them
+    met = blocked.alias("a").join(others, together & close if alike else together)
     return met.select(F.col("a.id").alias("client_id"), F.col("b.id").alias("other_id")).distinct()
 
 
@@ -168,7 +187,7 @@ def near_duplicates(registry: DataFrame) -> DataFrame:
         telling_people.alias("m").join(profiles.alias("p"), same).where("m.client_id > p.id").select("m.client_id", F.col("p.id").alias("other_id"))
     )
     a, b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
-    close = meetings(profiles).join(profiles.alias("a"), F.col("client_id") == a("id")).join(profiles.alias("b"), F.col("other_id") == b("id"))
+    close = meetings(profiles, alike=True).join(profiles.alias("a"), F.col("client_id") == a("id")).join(profiles.alias("b"), F.col("other_id") == b("id"))
     close = close.where(same_person(a, b)).select("client_id", "other_id")
     return copies.union(close)
 

@@ -79,6 +79,17 @@ def test_blocks_carry_ids_only(spark):
     assert all("last" not in line for line in plan.splitlines() if "Join" in line)
 
 
+def test_only_alike_last_names_are_looked_up(spark):
+    # Made-up profiles with one birth date and first name; the last names are one slip from the first, unknown, or others.
+    last = ["marlow", "marlo", "marloww", "martow", "malrow", "zarlow", None, "benting", "quish", "oduya"]
+    rows = [(i, "anna", name, "1990-01-01", None, None) for i, name in enumerate(last)]
+    profiles = spark.createDataFrame(rows, "id long, first string, last string, birth string, street string, phone string")
+    met = {tuple(r) for r in identity.meetings(profiles, alike=True).collect()}
+    assert {(i, 0) for i in range(1, 7)} <= met  # no pair that may be one person is lost
+    assert {(i, 6) for i in range(7, 10)} <= met
+    assert not {(i, j) for i, j in met if i > 6 and j != 6}
+
+
 def test_every_registration_is_in_one_person(spark, data_dir):
     people = identity.merge_client_registrations(spark, f"{data_dir}/sf0.01").collect()
     ids = [i for p in people for i in p["client_ids"]]
